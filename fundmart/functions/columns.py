@@ -13,6 +13,7 @@ import pandas as pd
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fundmart.schemas import INFLOW_TYPES, MONEY, OUTFLOW_TYPES
 
@@ -93,12 +94,12 @@ def squash_blanks(c: str | Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col_(c), r"\s+", " "), r"^ | $", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfkd(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKD", v))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFC", v))
 

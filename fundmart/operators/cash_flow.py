@@ -20,7 +20,10 @@ from fundmart.functions.joins import lookup_join
 from fundmart.functions.text import strip_ws
 from fundmart.schemas import CALENDAR_END, CALENDAR_LAST_DAY, CALENDAR_START, INFLOW_TYPES, OUTFLOW_TYPES
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def _ratio(num, den):
@@ -122,7 +125,7 @@ def top_managers_by_paid_in(transactions: DataFrame, funds: DataFrame, k: int =
     calls = transactions.where(_is("capital_call") & F.col("amount").isNotNull()).select("fund_id", "amount")
     paid = fund_pairs(calls, managed, ["manager"]).groupBy("manager").agg(F.sum("amount").alias("paid_in"))
     scored = funds_per_manager.join(paid, "manager", "left").select(
-        "manager", F.coalesce("paid_in", ZERO).alias("paid_in"), "funds"
+        "manager", F.coalesce("paid_in", _zero()).alias("paid_in"), "funds"
     )
     return top_k_with_ties(scored, "paid_in", k)
 
@@ -130,13 +133,17 @@ def top_managers_by_paid_in(transactions: DataFrame, funds: DataFrame, k: int =
 def top_k_with_ties(df: DataFrame, value: str, k: int) -> DataFrame:
     """Rows whose rank (1 + rows with a larger ``value``) is at most ``k``.
 
-    Finds the k-th largest value with a bounded ``orderBy().limit()`` (a
-    per-partition top-k), keeps rows at or above it and ranks only those, so
-    no single task ever sees the whole input.
+    The k-th largest value is found with a bounded ``orderBy().limit()``
+    (each task keeps its local top k) and returned to the driver as one
+    scalar. Only rows at or above it are ranked, so the final single-group
+    window sees at most k rows plus ties, never the whole input.
     """
-    kth = df.select(value).orderBy(F.col(value).desc()).limit(k).agg(F.min(value).alias("_kth"))
-    kept = df.crossJoin(kth).where(F.col(value) >= F.col("_kth")).drop("_kth")  # one-row side
-    return kept.withColumn("rank", F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
+    kth = df.where(F.col(value).isNotNull()).select(value).orderBy(F.col(value).desc()).limit(k).agg(
+        F.min(value).alias("kth"), F.count(F.lit(1)).alias("n")
+    ).first()
+    kept = df if kth["n"] < k else df.where(F.col(value) >= F.lit(kth["kth"]))
+    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col(value).desc())).cast("int"))
+    return ranked.where(F.col("rank") <= k)
 
 
 def investor_paid_in(fact: DataFrame) -> DataFrame:
@@ -207,7 +214,7 @@ def cumulative_net(fact: DataFrame) -> DataFrame:
         F.explode(F.sequence("_first", F.lit(_last_calendar_month()), F.expr("INTERVAL 1 MONTH"))).alias("month"),
     )
     series = grid.join(monthly, ["fund_key", "month"], "left").select(
-        "fund_key", "month", F.coalesce("monthly_net", ZERO).alias("monthly_net")
+        "fund_key", "month", F.coalesce("monthly_net", _zero()).alias("monthly_net")
     )
     w = Window.partitionBy("fund_key").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return series.withColumn("cumulative_net", F.sum("monthly_net").over(w).cast("decimal(28,2)"))
@@ -226,7 +233,7 @@ def rolling_net_12m(fact: DataFrame) -> DataFrame:
     )
     series = grid.join(monthly, ["fund_key", "month"], "left").select(
         "fund_key", "month",
-        F.coalesce("month_net", ZERO).alias("month_net"),
+        F.coalesce("month_net", _zero()).alias("month_net"),
         F.col("month_net").isNotNull().cast("int").alias("_active"),
     )
     w = Window.partitionBy("fund_key").orderBy("month").rowsBetween(-11, Window.currentRow)
@@ -276,7 +283,7 @@ def signup_cohorts(investors: DataFrame, transactions: DataFrame) -> DataFrame:
     return joined.groupBy(month_start("signup_date").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("investors"),
         F.count_if(F.col("_records") > 0).alias("active"),
-        F.coalesce(F.sum("_paid"), ZERO).alias("paid_in"),
+        F.coalesce(F.sum("_paid"), _zero()).alias("paid_in"),
     )
 
 

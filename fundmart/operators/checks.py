@@ -48,38 +48,42 @@ def not_null(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _totals(df: DataFrame, amount: str, prefix: str) -> DataFrame:
+def _side_totals(df: DataFrame, amount: str, side: str) -> DataFrame:
+    """Rows of one side tagged for a shared aggregation: side, exact amount, non-finite flag."""
     a = F.col(amount)
     if dict(df.dtypes)[amount] in ("double", "float"):
         # Floating sums depend on partitioning; sum exactly, and treat any
         # non-finite value as a mismatch (NaN would otherwise cast to null).
-        bad = F.count_if(F.isnan(a) | a.isin(float("inf"), float("-inf")))
-        a = F.when(~F.isnan(a) & ~a.isin(float("inf"), float("-inf")), a.cast("decimal(28,6)"))
+        finite = ~F.isnan(a) & ~a.isin(float("inf"), float("-inf"))
+        exact, bad = F.when(finite, a.cast("decimal(28,6)")), a.isNotNull() & ~finite
     else:
-        bad = F.lit(0)
-    return df.agg(
-        F.count(F.lit(1)).alias(f"{prefix}_rows"),
-        F.sum(a).alias(f"{prefix}_amount"),
-        bad.alias(f"{prefix}_bad"),
-    )
+        exact, bad = a.cast("decimal(28,6)"), F.lit(False)
+    return df.select(F.lit(side).alias("_side"), exact.alias("_amount"), bad.alias("_bad"))
 
 
 def reconcile(source: DataFrame, target: DataFrame, amount: str = "amount") -> DataFrame:
     """Reconciliation: row counts and exact amount totals agree between two tables.
 
-    Two null totals count as equal, so two empty tables reconcile. Amounts are
-    reported as doubles; the comparison uses the exact sums.
+    Both sides feed one global aggregation (a union, partially aggregated in
+    every task), so the check is a single pass with no join. Two null totals
+    count as equal, so two empty tables reconcile. Amounts are reported as
+    doubles; the comparison uses the exact sums.
     """
-    s = _totals(source, amount, "source")
-    t = _totals(target, amount, "target")
-    both = s.crossJoin(t)  # one row on each side
+    rows = _side_totals(source, amount, "s").unionByName(_side_totals(target, amount, "t"))
+    is_s, is_t = F.col("_side") == "s", F.col("_side") == "t"
+    totals = rows.agg(
+        F.count_if(is_s).alias("source_rows"),
+        F.count_if(is_t).alias("target_rows"),
+        F.sum(F.when(is_s, F.col("_amount"))).alias("source_amount"),
+        F.sum(F.when(is_t, F.col("_amount"))).alias("target_amount"),
+        F.count_if(F.col("_bad")).alias("_bad"),
+    )
     passed = (
         (F.col("source_rows") == F.col("target_rows"))
         & F.col("source_amount").eqNullSafe(F.col("target_amount"))
-        & (F.col("source_bad") == 0)
-        & (F.col("target_bad") == 0)
+        & (F.col("_bad") == 0)
     )
-    return both.select(
+    return totals.select(
         passed.alias("passed"),
         F.col("source_rows").cast("bigint"),
         F.col("target_rows").cast("bigint"),

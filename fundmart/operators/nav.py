@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from fundmart.functions.columns import is_month_start, month_start, usable_nav
 from fundmart.functions.joins import lookup_join
 
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
+
+
+def _one_month():
+    return F.expr("INTERVAL 1 MONTH")
 
 
 def nav_current(nav: DataFrame) -> DataFrame:
@@ -95,7 +98,7 @@ def gaps(nav: DataFrame) -> DataFrame:
     length = (F.months_between("_gap_end", "gap_start") + 1).cast("int")
     return runs.select(
         "fund_id",
-        F.explode(F.sequence("gap_start", "_gap_end", ONE_MONTH)).alias("missing_month"),
+        F.explode(F.sequence("gap_start", "_gap_end", _one_month())).alias("missing_month"),
         "gap_start",
         length.alias("gap_length"),
     )
@@ -108,7 +111,7 @@ def filled_series(current: DataFrame) -> DataFrame:
     last = F.coalesce(F.add_months("_next", -1), F.col("as_of_month"))
     exploded = u.select(
         "fund_id",
-        F.explode(F.sequence("as_of_month", last, ONE_MONTH)).alias("month"),
+        F.explode(F.sequence("as_of_month", last, _one_month())).alias("month"),
         "nav_per_unit",
         F.col("as_of_month").alias("source_month"),
     )
@@ -157,7 +160,8 @@ def asof_nav(transactions: DataFrame, current: DataFrame) -> DataFrame:
     last = usable_months(current).groupBy("fund_id").agg(F.max("as_of_month").alias("_last"))
     t = transactions.select("transaction_id", "fund_id", "txn_date")
     t = lookup_join(t, last, "fund_id", "left")
-    t = t.withColumn("_key", F.least(month_start("txn_date"), F.col("_last")))
+    # least() skips nulls, so a null date must stay null explicitly.
+    t = t.withColumn("_key", F.when(F.col("txn_date").isNotNull(), F.least(month_start("txn_date"), F.col("_last"))))
     out = lookup_join(t, filled, ["fund_id", "_key"], "left")
     return out.select("transaction_id", "fund_id", "txn_date", "nav_month", "nav_per_unit")
 

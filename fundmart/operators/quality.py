@@ -141,8 +141,8 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
             F.count_distinct(c).alias(f"d{i}"),
-            F.min(c).cast("string").alias(f"lo{i}"),
-            F.max(c).cast("string").alias(f"hi{i}"),
+            _as_text(F.min(c), f.dataType).alias(f"lo{i}"),
+            _as_text(F.max(c), f.dataType).alias(f"hi{i}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[
@@ -161,6 +161,13 @@ def profile(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
+def _as_text(c: F.Column, dtype: T.DataType) -> F.Column:
+    """Text of a value; timestamps are written in UTC whatever the session time zone."""
+    if isinstance(dtype, T.TimestampType):
+        return F.date_format(F.convert_timezone(None, F.lit("UTC"), c.cast("timestamp_ntz")), "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return c.cast("string")
+
+
 def txn_type_values(transactions: DataFrame) -> DataFrame:
     """Every delivered type value with its count, acceptance and repairability."""
     t = F.col("txn_type")

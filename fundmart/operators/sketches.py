@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundmart.functions.joins import lookup_join
+from fundmart.session import shared_dir
 
 
 def approx_distinct(
@@ -92,14 +93,18 @@ def heavy_hitters(df: DataFrame, column: str, report_share: float = 0.005, k: in
     """
     parts = df.select(column).mapInPandas(_misra_gries(column, k), "key bigint, cnt bigint, n bigint")
     merged = parts.groupBy("key").agg(F.sum("cnt").alias("cnt"), F.sum("n").alias("n"))
-    total = merged.agg(F.sum("n").alias("N"))
+    # The merged summaries are small (at most k + 1 counters per partition);
+    # materialize them once so the data is read in a single pass.
+    shared_dir(df.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    n_total = merged.agg(F.sum("n")).first()[0] or 0
     cands = merged.where(F.col("key").isNotNull() & (F.col("cnt") > 0)).select("key", "cnt")
     # Prune once: subtract the (k+1)-th largest merged counter (0 if there are at most k).
-    top = cands.orderBy(F.col("cnt").desc()).limit(k + 1).agg(
-        F.when(F.count(F.lit(1)) > k, F.min("cnt")).otherwise(F.lit(0)).alias("cut")
+    top = cands.orderBy(F.col("cnt").desc()).limit(k + 1).agg(F.min("cnt"), F.count(F.lit(1))).first()
+    cut = top[0] if top[1] > k else 0
+    est = cands.select(F.col("key").alias(column), (F.col("cnt") - F.lit(cut)).alias("records"))
+    kept = est.where((F.col("records") > 0) & (F.col("records") >= F.lit(report_share * n_total)))
+    return kept.select(
+        column, F.col("records").cast("bigint"), (F.col("records") / F.lit(float(max(n_total, 1)))).alias("share")
     )
-    est = cands.crossJoin(top).crossJoin(total).select(  # one-row sides
-        F.col("key").alias(column), (F.col("cnt") - F.col("cut")).alias("records"), "N"
-    )
-    kept = est.where((F.col("records") > 0) & (F.col("records") >= F.lit(report_share) * F.col("N")))
-    return kept.select(column, F.col("records").cast("bigint"), (F.col("records") / F.col("N")).alias("share"))
+

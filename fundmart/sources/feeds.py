@@ -16,6 +16,11 @@ def feed_path(feeds_dir: str, name: str) -> str:
     return f"{feeds_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_delivered(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
+    """One feed exactly as delivered: its stored columns and types."""
+    return spark.read.parquet(feed_path(feeds_dir, name))
+
+
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """One feed as delivered, with the declared columns in declared order."""
     schema = FEEDS[name]

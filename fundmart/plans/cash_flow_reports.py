@@ -260,25 +260,6 @@ FROM people p LEFT JOIN act a ON a.investor_id = p.investor_id GROUP BY 1
 """
 
 
-def investor_quarterly_statement(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Capital account per investor, fund key and quarter, with a running balance."""
-    return cf.quarterly_statement(fact(spark, feeds_dir))
-
-
-INVESTOR_QUARTERLY_STATEMENT_SQL = FACT_CTE + """
-, q AS (
-  SELECT investor_id, fund_key, CAST(date_trunc('quarter', txn_date) AS DATE) AS quarter_start,
-         COALESCE(SUM(amount) FILTER (WHERE txn_type = 'capital_call'), 0) AS contributed,
-         COALESCE(SUM(amount) FILTER (WHERE txn_type = 'fee'), 0) AS fees,
-         COALESCE(SUM(amount) FILTER (WHERE txn_type IN ('distribution', 'redemption')), 0) AS distributed,
-         COALESCE(SUM(cash_flow), 0) AS net
-  FROM fct WHERE investor_id IS NOT NULL AND fund_key IS NOT NULL AND txn_date IS NOT NULL GROUP BY 1, 2, 3
-)
-SELECT *, SUM(net) OVER (PARTITION BY investor_id, fund_key ORDER BY quarter_start ROWS UNBOUNDED PRECEDING) AS balance
-FROM q
-"""
-
-
 def rolling_net_cash_flow_12m(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each fund's trailing twelve-month net cash flow at every calendar month."""
     return cf.rolling_net_12m(fact(spark, feeds_dir))

@@ -140,11 +140,6 @@ FROM t GROUP BY month
 """
 
 
-def investor_dim(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """One cleaned row per investor id."""
-    return quality.investor_dim(feeds.investors(spark, feeds_dir))
-
-
 def dormant_investors(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Listed investors with no transaction record."""
     return quality.dormant_investors(feeds.investors(spark, feeds_dir), feeds.transactions(spark, feeds_dir))

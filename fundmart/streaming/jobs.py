@@ -392,8 +392,7 @@ def _nav_alerts(key, batches, state: GroupState):
             elif _usable(prev) and (nav > NAV_ALERT_RATIO * prev or nav * NAV_ALERT_RATIO < prev):
                 reason = "tenfold_jump"
             if reason:
-                out.append((fund_id, month, None if nav is None or pd.isna(nav) and nav is not float("nan") else nav,
-                            at, prev_month, prev, reason))
+                out.append((fund_id, month, nav, at, prev_month, prev, reason))
             seen = latest.get(month)
             if seen is None or at >= seen[0]:
                 latest[month] = (at, nav)

@@ -151,8 +151,11 @@ def current_transactions(
     up over batches.
     """
     t = _txn_stream(spark, landing_dir, files_per_batch)
-    delta = _newest(t, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
-    core.run_available(delta.writeStream.foreachBatch(core.upsert_batches(target_dir)).option("checkpointLocation", checkpoint_dir))
+
+    def delta(batch: DataFrame) -> DataFrame:
+        return _newest(batch, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
+
+    core.run_available(t.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir))
     schema = T.StructType([*TRANSACTION_FEED.fields, T.StructField("versions", T.LongType())])
     stored = core.read_batches(spark, target_dir, schema)
     return _newest(stored, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.sum("versions"))
@@ -180,8 +183,11 @@ def nav_upsert(
     """
     nav = core.arrivals(spark, landing_dir, NAV_FEED, files_per_batch).where(F.col("as_of_month").isNotNull())
     keys = ["fund_id", "as_of_month"]
-    delta = _newest(nav, keys, ("reported_at", "nav_per_unit"), NAV_FEED.names, F.count(F.lit(1)))
-    core.run_available(delta.writeStream.foreachBatch(core.upsert_batches(target_dir)).option("checkpointLocation", checkpoint_dir))
+
+    def delta(batch: DataFrame) -> DataFrame:
+        return _newest(batch, keys, ("reported_at", "nav_per_unit"), NAV_FEED.names, F.count(F.lit(1)))
+
+    core.run_available(nav.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir))
     schema = T.StructType([*NAV_FEED.fields, T.StructField("versions", T.LongType())])
     stored = core.read_batches(spark, target_dir, schema)
     return _newest(stored, keys, ("reported_at", "nav_per_unit"), NAV_FEED.names, F.sum("versions")).drop("versions")
@@ -222,7 +228,8 @@ def monthly_net_cash_flow(
 
 def _run_windowed(
     spark: SparkSession, stream_rows: DataFrame, landing_dir: str, aggregate, target_dir: str,
-    checkpoint_dir: str, keys, schema: T.StructType, lookback: _dt.timedelta,
+    checkpoint_dir: str, keys, schema: T.StructType, lookback: _dt.timedelta | None = None,
+    end_column: str = "window_end", tail=None,
 ) -> DataFrame:
     """Append closed windows; then store windows still open from the tail of the input."""
     closed = f"{target_dir.rstrip('/')}/closed"
@@ -231,7 +238,8 @@ def _run_windowed(
         .option("path", closed).option("checkpointLocation", checkpoint_dir)
     )
     batch = core.arrived(spark, landing_dir, TRANSACTION_FEED)
-    core.drain(spark, query, batch, aggregate, "received_at", target_dir, lookback=lookback)
+    core.drain(spark, query, batch, aggregate, "received_at", target_dir, lookback=lookback, end_column=end_column,
+               tail=tail)
     return core.windowed_rows(spark, target_dir, keys, schema)
 
 
@@ -337,7 +345,20 @@ def investor_sessions(
         T.StructField("funds", T.LongType()), T.StructField("total_amount", MONEY_SUM),
     ])
     return _run_windowed(spark, rows, landing_dir, aggregate, target_dir, checkpoint_dir,
-                         ["investor_id", "session_start"], schema, _dt.timedelta(days=0))
+                         ["investor_id", "session_start"], schema, end_column="session_end", tail=_open_session_records)
+
+
+def _open_session_records(rows: DataFrame, watermark: _dt.datetime) -> DataFrame:
+    """All records of investors whose latest session may still be open at ``watermark``.
+
+    A session is open while its last record plus the gap lies after the
+    watermark. Its earlier records can lie arbitrarily far back, so every
+    record of such an investor is kept (a semi-join on the investor id) and
+    sessionized again.
+    """
+    gap = F.expr(f"INTERVAL {SESSION_GAP}")
+    active = rows.where(F.col("received_at") + gap > F.lit(watermark)).select("investor_id").distinct()
+    return rows.join(active, "investor_id", "left_semi")
 
 
 # -- stateful alerts ---------------------------------------------------------------

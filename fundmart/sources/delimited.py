@@ -5,7 +5,8 @@ case) and a malformed value fails the read. Without one, types are inferred:
 whole numbers become ``bigint`` (never a narrower integer, so a schema does
 not change as ids grow), ISO dates become ``date``, everything else stays
 text. Doubled quotes inside quoted fields are read as one quote, empty
-fields as null, and blanks inside fields are kept.
+fields as null, and blanks inside fields are kept. Because null is an empty
+field, an empty text value also reads back as null.
 """
 
 from __future__ import annotations

@@ -314,6 +314,12 @@ def fund_calls_weekly(
 
 
 SESSION_GAP = "1 hour"
+SESSION_GAP_MICROS = 3_600_000_000
+# Spark merges two records into one session when the later one arrives at or
+# before the earlier one's time plus the gap. A record exactly one gap later
+# must start a new session, so the window uses the gap less one microsecond
+# (the timestamp resolution) and the reported end adds that microsecond back.
+_WINDOW_GAP = f"{SESSION_GAP_MICROS - 1} microseconds"
 
 
 def investor_sessions(
@@ -328,13 +334,13 @@ def investor_sessions(
     """
 
     def aggregate(df: DataFrame) -> DataFrame:
-        s = df.where(F.col("investor_id").isNotNull()).groupBy("investor_id", F.session_window("received_at", SESSION_GAP).alias("s")).agg(
+        s = df.where(F.col("investor_id").isNotNull()).groupBy("investor_id", F.session_window("received_at", _WINDOW_GAP).alias("s")).agg(
             F.count(F.lit(1)).alias("records"),
             F.collect_set("fund_id").alias("_funds"),
             F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
         )
         return s.select(
-            "investor_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
+            "investor_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
             F.col("records").cast("bigint").alias("records"), F.size("_funds").cast("bigint").alias("funds"), "total_amount",
         )
 

@@ -38,6 +38,11 @@ def export_cash_flow_by_month(spark: SparkSession, feeds_dir: str, path: str | N
     return write_partitioned(rows, path or run_dir(spark, "cash_flow_by_month"), "txn_month")
 
 
+EXPORT_CASH_FLOW_BY_MONTH_SQL = FACT_CTE + """
+SELECT *, CAST(date_trunc('month', txn_date) AS DATE) AS txn_month FROM fct
+"""
+
+
 def quarantine_transactions(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Validate the transaction feed; write clean and quarantined records; return the quarantine.
 
@@ -53,6 +58,23 @@ def quarantine_transactions(spark: SparkSession, feeds_dir: str, path: str | Non
     return stored.where(F.col("outcome") != "clean").drop("outcome")
 
 
+# Every feed record breaking a rule, with the first rule it breaks.
+QUARANTINE_TRANSACTIONS_SQL = """
+SELECT * FROM (
+  SELECT t.*,
+         CASE WHEN t.fund_id IS NULL THEN 'null_fund'
+              WHEN t.fund_id NOT IN (SELECT fund_id FROM fund_feed WHERE fund_id IS NOT NULL) THEN 'unknown_fund'
+              WHEN t.txn_type IS NULL
+                OR t.txn_type NOT IN ('capital_call', 'distribution', 'fee', 'subscription', 'redemption')
+                THEN 'invalid_type'
+              WHEN t.amount IS NULL THEN 'null_amount'
+              WHEN t.txn_date IS NULL THEN 'null_date'
+         END AS reason
+  FROM transaction_feed t
+) WHERE reason IS NOT NULL
+"""
+
+
 def clean_transactions(stored_dir: str, spark: SparkSession) -> DataFrame:
     """The clean records written by ``quarantine_transactions``."""
     return spark.read.parquet(f"{stored_dir.rstrip('/')}/records").where(F.col("outcome") == "clean").drop("outcome", "reason")

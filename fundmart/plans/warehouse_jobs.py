@@ -65,6 +65,16 @@ def build_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return new_warehouse(spark, "build").refresh(feeds_dir)
 
 
+BUILD_WAREHOUSE_SQL = FACT_CTE + """
+SELECT 'raw_transactions' AS table_name, (SELECT COUNT(*) FROM transaction_feed) AS rows
+UNION ALL SELECT 'raw_funds', (SELECT COUNT(*) FROM fund_feed)
+UNION ALL SELECT 'raw_investors', (SELECT COUNT(*) FROM investor_feed)
+UNION ALL SELECT 'raw_nav_monthly', (SELECT COUNT(*) FROM nav_feed)
+UNION ALL SELECT 'dim_fund', (SELECT COUNT(*) FROM fund_feed)
+UNION ALL SELECT 'fct_cash_flow', (SELECT COUNT(*) FROM fct)
+"""
+
+
 def check_grain(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Grain check on the cash-flow fact."""
     return checks.unique(fact(spark, feeds_dir), "transaction_id")
@@ -120,6 +130,23 @@ def check_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return wh.table("check_report")
 
 
+CHECK_REPORT_SQL = FACT_CTE + """
+, g AS (SELECT COUNT(*) AS d FROM (SELECT transaction_id FROM fct GROUP BY transaction_id HAVING COUNT(*) > 1)),
+v AS (SELECT COUNT(*) FILTER (WHERE txn_type NOT IN ('subscription', 'capital_call', 'distribution', 'redemption', 'fee'))
+        AS n FROM fct),
+s AS (SELECT COUNT(*) AS n, SUM(amount) AS a FROM transaction_feed),
+t AS (SELECT COUNT(*) AS n, SUM(amount) AS a FROM fct),
+r AS (SELECT s.n = t.n AND s.a IS NOT DISTINCT FROM t.a AS ok, s.n AS sn, t.n AS tn, s.a AS sa, t.a AS ta FROM s, t)
+SELECT 'fct_cash_flow' AS table_name, 'fct_cash_flow_grain' AS check_name, 'ERROR' AS severity, d = 0 AS passed,
+       'duplicate_ids' AS metric, CAST(d AS DOUBLE) AS value FROM g
+UNION ALL SELECT 'fct_cash_flow', 'fct_cash_flow_valid_types', 'ERROR', n = 0, 'invalid_rows', CAST(n AS DOUBLE) FROM v
+UNION ALL SELECT 'fct_cash_flow', 'fct_cash_flow_reconciles_to_source', 'ERROR', ok, 'source_rows', CAST(sn AS DOUBLE) FROM r
+UNION ALL SELECT 'fct_cash_flow', 'fct_cash_flow_reconciles_to_source', 'ERROR', ok, 'target_rows', CAST(tn AS DOUBLE) FROM r
+UNION ALL SELECT 'fct_cash_flow', 'fct_cash_flow_reconciles_to_source', 'ERROR', ok, 'source_amount', CAST(sa AS DOUBLE) FROM r
+UNION ALL SELECT 'fct_cash_flow', 'fct_cash_flow_reconciles_to_source', 'ERROR', ok, 'target_amount', CAST(ta AS DOUBLE) FROM r
+"""
+
+
 def load_metrics(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """A full build and three NAV month loads; the load log's latest row per table and month."""
     wh = new_warehouse(spark, "metrics")
@@ -137,6 +164,11 @@ def nav_month_load(spark: SparkSession, feeds_dir: str, month: str = "2023-05-01
     return wh.nav_by_month().where(F.col("as_of_month") == F.lit(month).cast("date"))
 
 
+NAV_MONTH_LOAD_SQL = """
+SELECT CAST(fund_id AS INTEGER) AS fund_id, as_of_month, nav_per_unit FROM nav_feed WHERE as_of_month = DATE '2023-05-01'
+"""
+
+
 def nav_backfill(spark: SparkSession, feeds_dir: str, start=CALENDAR_START, end=CALENDAR_END) -> DataFrame:
     """Load every month of ``[start, end)`` in one job and return the NAV history."""
     wh = new_warehouse(spark, "nav")
@@ -144,6 +176,12 @@ def nav_backfill(spark: SparkSession, feeds_dir: str, start=CALENDAR_START, end=
     return wh.nav_by_month()
 
 
+NAV_BACKFILL_SQL = """
+SELECT CAST(fund_id AS INTEGER) AS fund_id, as_of_month, nav_per_unit FROM nav_feed
+WHERE as_of_month >= DATE '2021-01-01' AND as_of_month < DATE '2025-07-01' AND day(as_of_month) = 1
+"""
+
+
 def nav_load_pending(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """With 2021 and 2022 already loaded, load only the months the log lacks; rows per loaded month."""
     import datetime as dt
@@ -154,6 +192,12 @@ def nav_load_pending(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return wh.load_pending_nav(nav)
 
 
+NAV_LOAD_PENDING_SQL = """
+WITH m AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2023-01-01', DATE '2025-07-01', INTERVAL 1 MONTH))
+SELECT m.month, COUNT(n.fund_id) AS rows FROM m LEFT JOIN nav_feed n ON n.as_of_month = m.month GROUP BY m.month
+"""
+
+
 def month_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """With 2021 to 2023 loaded, the load status of every calendar month."""
     import datetime as dt
@@ -163,6 +207,15 @@ def month_status(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return wh.month_status()
 
 
+MONTH_STATUS_SQL = """
+WITH m AS (SELECT CAST(range AS DATE) AS month FROM range(DATE '2021-01-01', DATE '2025-07-01', INTERVAL 1 MONTH)),
+c AS (SELECT m.month, COUNT(n.fund_id) AS n FROM m LEFT JOIN nav_feed n ON n.as_of_month = m.month GROUP BY m.month)
+SELECT month, month < DATE '2024-01-01' AS loaded, CASE WHEN month < DATE '2024-01-01' THEN n END AS rows,
+       month >= DATE '2024-01-01' AS pending
+FROM c
+"""
+
+
 # A parameterized star query over the stored warehouse: net cash flow and
 # paid-in capital per asset class for the transactions booked in one year.
 NET_FLOW_BY_ASSET_CLASS_FOR_YEAR = """

@@ -65,6 +65,30 @@ def fund_summary(fact: DataFrame) -> DataFrame:
     return agg.withColumn("dpi", _ratio(F.col("distributed"), F.col("paid_in")))
 
 
+def vintage_dpi_quartiles(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Each fund's DPI ranked among the funds of its vintage year, with its quartile (1 is the top).
+
+    Funds with positive paid-in capital and a known vintage take part; a fund
+    listed with several vintages takes the smallest. Ties share a rank, and
+    the quartile is ``1 + floor(4 * (rank - 1) / funds_in_vintage)``. The
+    ranking window runs on one row per fund (the fund-level aggregate), so
+    its size follows the fund dimension, never the transaction volume.
+    """
+    summary = fund_summary(fact).where(F.col("paid_in") > 0)
+    vintages = dim.where(F.col("fund_key").isNotNull() & F.col("vintage_year").isNotNull()).groupBy("fund_key").agg(
+        F.min("vintage_year").alias("vintage_year")
+    )
+    funds = lookup_join(summary, vintages, "fund_key", "inner")
+    by_vintage = Window.partitionBy("vintage_year")
+    rank = F.rank().over(by_vintage.orderBy(F.col("dpi").desc()))
+    ranked = funds.select(
+        "fund_key", "vintage_year", "paid_in", "distributed", "dpi",
+        rank.cast("int").alias("rank"), F.count(F.lit(1)).over(by_vintage).alias("funds_in_vintage"),
+    )
+    quartile = (F.lit(1) + F.floor(F.lit(4) * (F.col("rank") - 1) / F.col("funds_in_vintage"))).cast("int")
+    return ranked.withColumn("quartile", quartile)
+
+
 def investor_positions(fact: DataFrame) -> DataFrame:
     """Each investor's called and returned amounts, net flow and activity dates per fund."""
     return fact.groupBy("investor_id", "fund_key").agg(

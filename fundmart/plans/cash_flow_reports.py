@@ -106,6 +106,32 @@ FROM fct WHERE fund_key IS NOT NULL GROUP BY fund_key
 """
 
 
+def vintage_dpi_quartiles(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each fund's DPI ranked among the funds of its vintage year, with its quartile."""
+    return cf.vintage_dpi_quartiles(fact(spark, feeds_dir), dim_fund(spark, feeds_dir))
+
+
+VINTAGE_DPI_QUARTILES_SQL = FACT_CTE + """
+, s AS (
+  SELECT fund_key, COALESCE(SUM(amount) FILTER (WHERE txn_type = 'capital_call'), 0) AS paid_in,
+         COALESCE(SUM(amount) FILTER (WHERE txn_type IN ('distribution', 'redemption')), 0) AS distributed
+  FROM fct WHERE fund_key IS NOT NULL GROUP BY fund_key
+), v AS (
+  SELECT md5(CAST(fund_id AS VARCHAR)) AS fund_key, MIN(vintage_year) AS vintage_year
+  FROM fund_feed WHERE vintage_year IS NOT NULL GROUP BY 1
+), f AS (
+  SELECT s.fund_key, v.vintage_year, s.paid_in, s.distributed,
+         CAST(s.distributed AS DOUBLE) / CAST(s.paid_in AS DOUBLE) AS dpi
+  FROM s JOIN v ON v.fund_key = s.fund_key WHERE s.paid_in > 0
+), r AS (
+  SELECT *, CAST(RANK() OVER (PARTITION BY vintage_year ORDER BY dpi DESC) AS INTEGER) AS rank,
+         COUNT(*) OVER (PARTITION BY vintage_year) AS funds_in_vintage
+  FROM f
+)
+SELECT *, CAST(1 + floor(4 * (rank - 1) / funds_in_vintage) AS INTEGER) AS quartile FROM r
+"""
+
+
 def investor_fund_positions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Called, returned, net flow, activity dates and count per investor and fund key."""
     return cf.investor_positions(fact(spark, feeds_dir))

@@ -132,32 +132,43 @@ def duplicate_transactions(transactions: DataFrame) -> DataFrame:
 def profile(df: DataFrame, table_name: str) -> DataFrame:
     """Row count, nulls, distinct values and text min/max for every column of ``df``.
 
-    One pass over the table: all columns are aggregated together, and the
-    distinct counts combine partially on the map side.
+    Rows, nulls and extremes come from one pass over all columns. Each
+    column's exact distinct count is its own narrow aggregation: the scan
+    reads that column only, every task pre-aggregates its distinct values,
+    and only those are shuffled. Counting all columns' distinct values in one
+    aggregation instead would copy every row once per column. Grouping treats
+    all NaN values as one value.
     """
+    fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(df.schema.fields):
+    for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs += [
             F.count_if(c.isNull()).alias(f"n{i}"),
-            F.count_distinct(c).alias(f"d{i}"),
             _as_text(F.min(c), f.dataType).alias(f"lo{i}"),
             _as_text(F.max(c), f.dataType).alias(f"hi{i}"),
         ]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
             F.col(f"lo{i}").alias("min_text"),
             F.col(f"hi{i}").alias("max_text"),
         )
-        for i, f in enumerate(df.schema.fields)
+        for i, f in enumerate(fields)
     ])
-    return wide.select(F.col("_rows").cast("bigint").alias("rows"), F.explode(rows).alias("p")).select(
-        F.lit(table_name).alias("table_name"), "p.column_name", "rows", "p.nulls", "p.distinct_values",
-        "p.min_text", "p.max_text",
+    long = wide.select(F.col("_rows").cast("bigint").alias("rows"), F.explode(rows).alias("p")).select("rows", "p.*")
+    distinct = None
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        part = df.select(c.alias("_v")).where(F.col("_v").isNotNull()).distinct().agg(
+            F.count(F.lit(1)).alias("distinct_values")
+        ).select(F.lit(i).alias("_i"), F.col("distinct_values").cast("bigint"))
+        distinct = part if distinct is None else distinct.unionByName(part)
+    return long.join(distinct, "_i").select(
+        F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls", "distinct_values", "min_text", "max_text",
     )
 
 

@@ -45,3 +45,16 @@ def test_estimates_stay_near_exact_counts(spark, small_dir, con, job, sql, colum
         assert records == exact[k][0]
         want = exact[k][1]
         assert estimate == want if want <= 100 else abs(estimate - want) <= 0.05 * want
+
+
+def test_profile_counts_match_duckdb(spark, small_dir, con):
+    from fundmart.plans import feed_quality
+
+    got = {(r.table_name, r.column_name): (r.rows, r.nulls, r.distinct_values)
+           for r in feed_quality.profile_feeds(spark, small_dir).collect()}
+    assert len(got) == 27
+    for (table, column), counts in got.items():
+        want = con.execute(
+            f'SELECT COUNT(*), COUNT(*) FILTER (WHERE "{column}" IS NULL), COUNT(DISTINCT "{column}") FROM {table}'
+        ).fetchall()[0]
+        assert counts == tuple(want), (table, column)

@@ -3,7 +3,7 @@ duplicates, profiles, type vocabularies, schema drift, arrival delays,
 cleaned investors, inactive entities and look-alike names.
 
 Each job takes the session and the feed folder and returns a lazy
-DataFrame; the ones with reference SQL have it beside them.
+DataFrame; where the result can be stated in SQL, that SQL stands beside the job.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@ returns, gaps, forward fill, anomalies, as-of lookup and trend forecast.
 
 Every job first reduces the feed to one row per fund and reported month
 (``nav_current``), so later windows partition by fund over bounded groups.
-Each job has reference SQL beside it, over views named after the feeds.
+Each job has the same result written as SQL beside it, over views named after the feeds.
 """
 
 from __future__ import annotations

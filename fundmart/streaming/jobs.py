@@ -138,9 +138,13 @@ TRANSACTION_VERSION_ORDER = (
 )
 
 
+# Batches written between two compactions of an upserted table.
+COMPACT_EVERY = 50
+
+
 def current_transactions(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep one current row per transaction id as records and restatements arrive.
 
@@ -148,17 +152,23 @@ def current_transactions(
     count of versions) and stores that delta under ``batch_id=<n>``. The
     current table merges the deltas with the same rule, so a record arriving
     after a newer version of its id never replaces it, and ``versions`` adds
-    up over batches.
+    up over batches. Every ``compact_every`` batches the deltas are folded
+    into a snapshot.
     """
     t = _txn_stream(spark, landing_dir, files_per_batch)
+    schema = T.StructType([*TRANSACTION_FEED.fields, T.StructField("versions", T.LongType())])
 
     def delta(batch: DataFrame) -> DataFrame:
         return _newest(batch, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
 
-    core.run_available(t.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir))
-    schema = T.StructType([*TRANSACTION_FEED.fields, T.StructField("versions", T.LongType())])
-    stored = core.read_batches(spark, target_dir, schema)
-    return _newest(stored, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.sum("versions"))
+    def merge(rows: DataFrame) -> DataFrame:
+        return _newest(rows, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.sum("versions"))
+
+    query = core.run_available(
+        t.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir)
+    )
+    core.maybe_compact(spark, query, target_dir, schema, merge, compact_every)
+    return core.merged_upserts(spark, target_dir, schema, merge)
 
 
 def _newest(df: DataFrame, keys, order, columns, versions: F.Column) -> DataFrame:
@@ -173,24 +183,31 @@ def _newest(df: DataFrame, keys, order, columns, versions: F.Column) -> DataFram
 
 def nav_upsert(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Keep the current NAV per fund and reported month as reports arrive.
 
     The newest ``reported_at`` wins, ties to the largest value (null lowest,
     NaN highest). Reports without a month are ignored. Deltas per batch are
-    merged with the same rule, so an older report never replaces a newer one.
+    merged with the same rule, so an older report never replaces a newer one,
+    and are folded into a snapshot every ``compact_every`` batches.
     """
     nav = core.arrivals(spark, landing_dir, NAV_FEED, files_per_batch).where(F.col("as_of_month").isNotNull())
     keys = ["fund_id", "as_of_month"]
+    order = ("reported_at", "nav_per_unit")
+    schema = T.StructType([*NAV_FEED.fields, T.StructField("versions", T.LongType())])
 
     def delta(batch: DataFrame) -> DataFrame:
-        return _newest(batch, keys, ("reported_at", "nav_per_unit"), NAV_FEED.names, F.count(F.lit(1)))
+        return _newest(batch, keys, order, NAV_FEED.names, F.count(F.lit(1)))
 
-    core.run_available(nav.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir))
-    schema = T.StructType([*NAV_FEED.fields, T.StructField("versions", T.LongType())])
-    stored = core.read_batches(spark, target_dir, schema)
-    return _newest(stored, keys, ("reported_at", "nav_per_unit"), NAV_FEED.names, F.sum("versions")).drop("versions")
+    def merge(rows: DataFrame) -> DataFrame:
+        return _newest(rows, keys, order, NAV_FEED.names, F.sum("versions"))
+
+    query = core.run_available(
+        nav.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir)
+    )
+    core.maybe_compact(spark, query, target_dir, schema, merge, compact_every)
+    return core.merged_upserts(spark, target_dir, schema, merge).drop("versions")
 
 
 # -- running totals ----------------------------------------------------------------

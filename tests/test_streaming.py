@@ -84,3 +84,20 @@ def test_investor_sessions_split_on_an_hour_of_silence(spark, new_dir):
                  jobs.investor_sessions(spark, f"{base}/landing", f"{base}/out", f"{base}/ck").collect())
     # 01:59:58 is less than an hour after 00:59:59; 02:59:58 is exactly an hour after it.
     assert got == [(ts("2022-01-01 00:00:00"), 3), (ts("2022-01-01 02:59:58"), 1)]
+
+
+def test_compacted_current_table_equals_the_uncompacted_one(spark, new_dir):
+    from fundmart.streaming import core
+
+    plain, packed = new_dir("plain"), new_dir("packed")
+    batches = [TXNS[:3], TXNS[2:6], TXNS[5:], TXNS[:2]]
+    for rows in batches:
+        for base in (plain, packed):
+            _land(spark, rows, f"{base}/landing")
+        a = jobs.current_transactions(spark, f"{plain}/landing", f"{plain}/out", f"{plain}/ck", compact_every=None)
+        b = jobs.current_transactions(spark, f"{packed}/landing", f"{packed}/out", f"{packed}/ck", compact_every=2)
+        assert sorted(a.collect()) == sorted(b.collect())
+    assert core.latest_snapshot(spark, f"{packed}/out") == 3
+    assert core.latest_snapshot(spark, f"{plain}/out") is None
+    versions = {r["transaction_id"]: r["versions"] for r in b.collect()}
+    assert versions[100] == 2 and versions[102] == 2 and versions[105] == 2 and versions[109] == 1

@@ -203,7 +203,7 @@ def co_investment_components(transactions: DataFrame) -> DataFrame:
     labels = _cut(links.select("fund_id").distinct().withColumn("label", F.col("fund_id")))
     while True:
         inv = lookup_join(links, labels, "fund_id", "inner").groupBy("investor_id").agg(F.min("label").alias("ilabel"))
-        new = lookup_join(links, inv, "investor_id", "inner").groupBy("fund_id").agg(F.min("ilabel").alias("label"))
+        new = lookup_join(links, inv, "investor_id", "inner", materialize=True).groupBy("fund_id").agg(F.min("ilabel").alias("label"))
         new = _cut(new)
         changed = new.join(labels.withColumnRenamed("label", "old"), "fund_id").where(F.col("label") != F.col("old"))
         labels = new

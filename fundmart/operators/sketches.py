@@ -41,6 +41,10 @@ def approx_distinct(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(value, rsd).alias("_est"),
     )
+    # One row per group, read twice (to pick the small groups and for the
+    # result): written once so the pass over ``df`` is not repeated.
+    shared_dir(df.sparkSession)
+    est = est.checkpoint(eager=True)
     small = est.where(F.col("_est") <= exact_below).select(*keys)
     exact = lookup_join(df.select(*keys, value), small, keys, "left_semi").groupBy(*keys).agg(
         F.count_distinct(value).alias("_exact")

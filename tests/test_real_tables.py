@@ -10,7 +10,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from fundmart.plans import analytics, cash_flow_reports, feed_quality
+from fundmart.plans import analytics, cash_flow_reports, exports, feed_quality
 
 from sql_compare import connect
 
@@ -138,3 +138,45 @@ def test_segments_cover_every_investor_once(spark, small_dir, con):
 def test_feed_schema_check_passes_on_the_delivered_feeds(spark, small_dir):
     rows = feed_quality.feed_schema_check(spark, small_dir).collect()
     assert len(rows) == 27 and {r["status"] for r in rows} == {"ok"}
+
+
+_WS = "[ \t\n\r\f\v]+"
+
+
+def _clean_name(s):
+    import re
+
+    if s is None:
+        return None
+    s = re.sub(_WS, " ", unicodedata.normalize("NFC", s)).strip(" ")
+    return s or None
+
+
+def _clean_source(s):
+    import re
+
+    if s is None:
+        return None
+    s = re.sub(_WS, "_", re.sub(f"^{_WS}|{_WS}$", "", s).lower())
+    return s if s in ("organic", "referral", "paid_search", "partner") else "other"
+
+
+def test_investor_dim_matches_the_cleaning_rules(spark, small_dir, con):
+    import re
+
+    rows = con.execute("SELECT * FROM investor_feed").fetchall()
+    best = {}
+    for i, first, last, state, signup, source, ref in rows:
+        clean = (_clean_name(first), _clean_name(last),
+                 None if state is None else re.sub(f"^{_WS}|{_WS}$", "", state).upper(), signup, _clean_source(source), ref)
+        # Latest signup first (null last), then the least remaining columns, nulls lowest.
+        key = (signup is not None, signup.toordinal() if signup else 0)
+        rest = tuple((v is not None, v) for v in clean)
+        cand = ((-key[0], -key[1]), rest, clean)
+        if i not in best or cand[:2] < best[i][:2]:
+            best[i] = cand
+    want = {i: c[2] for i, c in best.items()}
+    got = {r["investor_id"]: (r["first_name"], r["last_name"], r["state"], r["signup_date"], r["referral_source"],
+                              r["referred_by_investor_id"])
+           for r in exports.investor_dim(spark, small_dir).collect()}
+    assert got == want

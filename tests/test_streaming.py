@@ -101,3 +101,26 @@ def test_compacted_current_table_equals_the_uncompacted_one(spark, new_dir):
     assert core.latest_snapshot(spark, f"{plain}/out") is None
     versions = {r["transaction_id"]: r["versions"] for r in b.collect()}
     assert versions[100] == 2 and versions[102] == 2 and versions[105] == 2 and versions[109] == 1
+
+
+def test_nav_alerts_flag_jumps_and_unusable_reports_across_runs(spark, new_dir):
+    base = new_dir("alerts")
+    jan, feb, mar, apr = day("2024-01-01"), day("2024-02-01"), day("2024-03-01"), day("2024-04-01")
+
+    def land(rows):
+        spark.createDataFrame(rows, FEEDS["nav_feed"]).write.mode("append").parquet(f"{base}/landing")
+
+    land([(1, jan, 100.0, ts("2024-02-02 00:00:00")), (1, feb, 1500.0, ts("2024-03-02 00:00:00")),
+          (2, jan, -5.0, ts("2024-02-03 00:00:00"))])
+    jobs.nav_alerts(spark, f"{base}/landing", f"{base}/out", f"{base}/ck")
+    land([(1, mar, float("nan"), ts("2024-04-02 00:00:00")), (1, apr, 105.0, ts("2024-05-02 00:00:00")),
+          (1, feb, 110.0, ts("2024-05-03 00:00:00"))])
+    rows = jobs.nav_alerts(spark, f"{base}/landing", f"{base}/out", f"{base}/ck").collect()
+    got = sorted((r["fund_id"], r["as_of_month"], r["reason"], r["previous_month"], r["previous_nav"]) for r in rows)
+    # April is compared with March, which is unusable, so it raises nothing; the late
+    # February restatement (110) is within tenfold of January.
+    assert got == [
+        (1, feb, "tenfold_jump", jan, 100.0),
+        (1, mar, "unusable", feb, 1500.0),
+        (2, jan, "unusable", None, None),
+    ]

@@ -1,5 +1,6 @@
 """NAV history operators: restatement resolution, usable series, returns,
-gaps, forward-filled series, anomaly flags, as-of lookup and trend forecast.
+gaps, forward-filled series, anomaly flags, drawdowns, as-of lookup and trend
+forecast.
 
 Every operator first reduces the feed to one row per fund and month
 (``nav_current``), so windows partition by fund over at most a few hundred
@@ -143,6 +144,36 @@ def anomalies(current: DataFrame) -> DataFrame:
     )
 
 
+def drawdown(current: DataFrame) -> DataFrame:
+    """Deepest peak-to-trough fall of each fund's usable NAV series, and the fall now.
+
+    A running maximum per fund (a window over at most a few hundred months)
+    carries the peak and the latest month that reached it; the drawdown of a
+    month is its value over that peak, less one. One aggregation per fund
+    keeps the deepest month (earliest on ties) and the latest month.
+    """
+    u = usable_months(current)
+    w = Window.partitionBy("fund_id").orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max(F.struct(F.col("nav_per_unit").alias("v"), F.col("as_of_month").alias("m"))).over(w)
+    rows = u.select("fund_id", "as_of_month", "nav_per_unit", peak.alias("_peak"))
+    rows = rows.withColumn("_dd", F.col("nav_per_unit") / F.col("_peak.v") - 1)
+    agg = rows.groupBy("fund_id").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.min(F.struct(F.col("_dd").alias("dd"), F.col("as_of_month").alias("m"), "nav_per_unit", "_peak")).alias("_worst"),
+        F.max(F.struct(F.col("as_of_month").alias("m"), F.col("_dd").alias("dd"))).alias("_now"),
+    )
+    return agg.select(
+        "fund_id", "months",
+        F.col("_worst._peak.m").alias("peak_month"),
+        F.col("_worst._peak.v").alias("peak_nav_per_unit"),
+        F.col("_worst.m").alias("trough_month"),
+        F.col("_worst.nav_per_unit").alias("trough_nav_per_unit"),
+        F.col("_worst.dd").alias("max_drawdown"),
+        F.col("_now.m").alias("latest_month"),
+        F.col("_now.dd").alias("current_drawdown"),
+    )
+
+
 def asof_nav(transactions: DataFrame, current: DataFrame) -> DataFrame:
     """Each transaction with its fund's latest usable NAV on or before its date.
 

@@ -123,6 +123,33 @@ FROM flagged WHERE reason IS NOT NULL
 """
 
 
+def nav_drawdown(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per fund: the deepest fall of NAV per unit from an earlier peak, and the fall now."""
+    return nav.drawdown(current(spark, feeds_dir))
+
+
+NAV_DRAWDOWN_SQL = NAV_CURRENT_CTE + """
+, r AS (
+  SELECT fund_id, as_of_month, nav_per_unit,
+         max(nav_per_unit) OVER (PARTITION BY fund_id ORDER BY as_of_month
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM usable
+),
+d AS (SELECT *, nav_per_unit / peak - 1 AS dd FROM r),
+worst AS (
+  SELECT fund_id, CAST(COUNT(*) AS INTEGER) AS months, arg_min(as_of_month, (dd, as_of_month)) AS trough_month,
+         MIN(dd) AS max_drawdown, MAX(as_of_month) AS latest_month, arg_max(dd, as_of_month) AS current_drawdown
+  FROM d GROUP BY fund_id
+)
+SELECT w.fund_id, w.months,
+       (SELECT MAX(p.as_of_month) FROM usable p
+        WHERE p.fund_id = w.fund_id AND p.as_of_month <= w.trough_month AND p.nav_per_unit = t.peak) AS peak_month,
+       t.peak AS peak_nav_per_unit, w.trough_month, t.nav_per_unit AS trough_nav_per_unit, w.max_drawdown,
+       w.latest_month, w.current_drawdown
+FROM worst w JOIN d t ON t.fund_id = w.fund_id AND t.as_of_month = w.trough_month
+"""
+
+
 def asof_nav_for_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each transaction with its fund's latest usable NAV on or before its date."""
     return nav.asof_nav(feeds.transactions(spark, feeds_dir), current(spark, feeds_dir))

@@ -100,14 +100,50 @@ def referral_roots(investors: DataFrame) -> DataFrame:
     return roots.unionByName(reached).unionByName(on_cycle).unionByName(tails)
 
 
-def referral_downline(investors: DataFrame) -> DataFrame:
+def _cycle_scan(members: DataFrame, block: int) -> DataFrame:
+    """Adds per cycle member (``cmin``, ``pos``, ``size``, ``height``): the cycle
+    length ``L``, the nodes ``hanging`` off the cycle, and the greatest
+    ``pos + height`` at or after (``suffix``) and before (``prefix``) the member.
+
+    The maxima are a two-level scan: one maximum per run of ``block``
+    positions, scanned along each cycle (L / block rows), then a scan within
+    each run. No task holds a whole long cycle; a short cycle is one run.
+    """
+    reach = F.col("pos") + F.col("height")
+    m = members.withColumn("_reach", reach).withColumn("_run", F.floor(F.col("pos") / F.lit(block)))
+    per_cycle = m.groupBy("cmin").agg(
+        F.count(F.lit(1)).alias("L"), F.sum(F.col("size") - 1).alias("hanging")
+    )
+    wr = Window.partitionBy("cmin").orderBy("_run")
+    runs = m.groupBy("cmin", "_run").agg(F.max("_reach").alias("_top")).select(
+        "cmin", "_run",
+        F.max("_top").over(wr.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.max("_top").over(wr.rowsBetween(1, Window.unboundedFollowing)).alias("_after"),
+    )
+    wo = Window.partitionBy("cmin", "_run").orderBy("pos")
+    m = m.select(
+        "*",
+        F.max("_reach").over(wo.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("_in_suffix"),
+        F.max("_reach").over(wo.rowsBetween(Window.unboundedPreceding, -1)).alias("_in_prefix"),
+    )
+    m = lookup_join(m.join(runs, ["cmin", "_run"]), per_cycle, "cmin", "inner")
+    # greatest() skips nulls: a side with no members contributes nothing.
+    return m.select(
+        *members.columns, "L", "hanging",
+        F.greatest("_in_suffix", "_after").alias("suffix"),
+        F.greatest("_in_prefix", "_before").alias("prefix"),
+    )
+
+
+def referral_downline(investors: DataFrame, cycle_block: int = 1 << 16) -> DataFrame:
     """Direct referrals, all descendants and the deepest shortest path per referrer.
 
     Cycle links are set aside, leaving a forest whose roots are chain roots or
     cycle members. Subtree sizes and heights are summed bottom-up one depth
     level per round (each round touches only that level's nodes). A cycle
     member then reaches the rest of its cycle and every tree hanging off it;
-    its farthest node follows from prefix and suffix maxima along the cycle.
+    its farthest node follows from prefix and suffix maxima along the cycle,
+    scanned in runs of ``cycle_block`` positions.
     """
     nodes = _cut(referrers(investors))
     roots = referral_roots(investors)
@@ -164,19 +200,9 @@ def referral_downline(investors: DataFrame) -> DataFrame:
     )
     pos = pointer_doubling(cyc_edges).select(F.col("x").alias("investor_id"), F.col("d").alias("pos"))
     members = cyc.join(pos, "investor_id", "left").select("investor_id", "cmin", F.coalesce("pos", F.lit(0)).alias("pos"))
-    members = members.join(acc, "investor_id")
+    members = _cycle_scan(members.join(acc, "investor_id"), cycle_block)
     # A link runs referrer -> investor, and each link moves one step closer to
     # the minimum, so from member c the member c' lies (pos' - pos) mod L links away.
-    wc = Window.partitionBy("cmin")
-    wo = Window.partitionBy("cmin").orderBy("pos")
-    reach = F.col("pos") + F.col("height")
-    members = members.select(
-        "*",
-        F.count(F.lit(1)).over(wc).alias("L"),
-        F.sum(F.col("size") - 1).over(wc).alias("hanging"),
-        F.max(reach).over(wo.rowsBetween(Window.currentRow, Window.unboundedFollowing)).alias("suffix"),
-        F.max(reach).over(wo.rowsBetween(Window.unboundedPreceding, -1)).alias("prefix"),
-    )
     far = F.greatest(F.col("suffix") - F.col("pos"), F.col("prefix") + F.col("L") - F.col("pos"))
     on_cycle = members.select(
         "investor_id", (F.col("L") - 1 + F.col("hanging")).alias("downline"), far.cast("int").alias("levels")

@@ -103,6 +103,20 @@ def test_referral_downline_matches_breadth_first_search(spark, links):
     assert got == _downline_brute(links)
 
 
+def _long_cycle_links():
+    # Investors 1..12 refer each other in one cycle; 13..20 hang off it in chains.
+    links = [(i, i % 12 + 1) for i in range(1, 13)]
+    links += [(13, 3), (14, 13), (15, 14), (16, 7), (17, 16), (18, 1), (19, 18), (20, 19)]
+    return links
+
+
+@pytest.mark.parametrize(("links", "block"), [(_long_cycle_links(), 1), (_long_cycle_links(), 5), (_random_links(4, 80), 3)])
+def test_referral_downline_scans_long_cycles_in_runs(spark, links, block):
+    got = {r["investor_id"]: (r["direct"], r["downline"], r["levels"])
+           for r in graphs.referral_downline(_investors(spark, links), cycle_block=block).collect()}
+    assert got == _downline_brute(links)
+
+
 def test_co_investment_components_match_union_find(spark):
     rng = random.Random(5)
     pairs = [(rng.randint(1, 40), rng.randint(1, 30)) for _ in range(45)] + [(None, 3), (7, None)]

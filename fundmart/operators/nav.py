@@ -174,6 +174,60 @@ def drawdown(current: DataFrame) -> DataFrame:
     )
 
 
+def return_attribution(current: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
+    """Each month's portfolio NAV return, weighted by paid-in capital, split by
+    asset class and by vintage year.
+
+    A fund counts in month m when it has a monthly return for m and capital
+    calls booked in earlier months; its weight is that paid-in capital. For
+    each dimension the segments' contributions (segment weight times segment
+    return) add up to the portfolio return. A fund listed more than once takes
+    its smallest asset class and earliest vintage year.
+
+    Paid-in capital before each month is a running sum per fund over its
+    months (calls pre-summed per fund and month, so a fund holding much of
+    the feed is reduced before the shuffle); every later step works on one
+    row per fund and month.
+    """
+    returns = monthly_returns(current).select(
+        "fund_id", F.col("as_of_month").alias("month"), F.col("monthly_return").alias("_r")
+    )
+    calls = transactions.where(
+        (F.col("txn_type") == "capital_call") & F.col("amount").isNotNull()
+        & F.col("fund_id").isNotNull() & F.col("txn_date").isNotNull()
+    ).groupBy("fund_id", month_start("txn_date").alias("month")).agg(F.sum("amount").alias("_called"))
+    w = Window.partitionBy("fund_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    held = returns.join(calls, ["fund_id", "month"], "full").select(
+        "fund_id", "month", "_r", F.sum("_called").over(w).alias("_w")
+    ).where(F.col("_r").isNotNull() & (F.col("_w") > 0))
+    attrs = funds.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(
+        F.min("asset_class").alias("asset_class"), F.min("vintage_year").cast("string").alias("vintage_year")
+    )
+    rows = lookup_join(held, attrs, "fund_id", "inner").select(
+        "month", "_w", (F.col("_w").cast("double") * F.col("_r")).alias("_wr"),
+        F.explode(F.array(
+            F.struct(F.lit("asset_class").alias("dimension"), F.col("asset_class").alias("segment")),
+            F.struct(F.lit("vintage_year").alias("dimension"), F.col("vintage_year").alias("segment")),
+        )).alias("_s"),
+    )
+    seg = rows.groupBy("month", "_s.dimension", "_s.segment").agg(
+        F.count(F.lit(1)).cast("int").alias("funds"), F.sum("_w").alias("_sw"), F.sum("_wr").alias("_swr")
+    )
+    # Every fund appears once per dimension, so the asset-class rows of a month
+    # give its totals; a month has only as many rows as segments.
+    by_month = Window.partitionBy("month")
+    first_dim = F.col("dimension") == "asset_class"
+    tw = F.sum(F.when(first_dim, F.col("_sw"))).over(by_month).cast("double")
+    twr = F.sum(F.when(first_dim, F.col("_swr"))).over(by_month)
+    return seg.select(
+        "month", "dimension", "segment", "funds",
+        (F.col("_sw").cast("double") / tw).alias("weight"),
+        (F.col("_swr") / F.col("_sw").cast("double")).alias("segment_return"),
+        (F.col("_swr") / tw).alias("contribution"),
+        (twr / tw).alias("portfolio_return"),
+    )
+
+
 def asof_nav(transactions: DataFrame, current: DataFrame) -> DataFrame:
     """Each transaction with its fund's latest usable NAV on or before its date.
 

@@ -1,5 +1,6 @@
 """Report jobs over the NAV feed: restatement resolution, usable series,
-returns, gaps, forward fill, anomalies, as-of lookup and trend forecast.
+returns, gaps, forward fill, anomalies, drawdowns, paid-in-weighted return
+attribution, as-of lookup and trend forecast.
 
 Every job first reduces the feed to one row per fund and reported month
 (``nav_current``), so later windows partition by fund over bounded groups.
@@ -150,6 +151,47 @@ FROM worst w JOIN d t ON t.fund_id = w.fund_id AND t.as_of_month = w.trough_mont
 """
 
 
+def nav_return_attribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly portfolio NAV return weighted by paid-in capital, split into asset class and vintage contributions."""
+    return nav.return_attribution(
+        current(spark, feeds_dir), feeds.transactions(spark, feeds_dir), feeds.funds(spark, feeds_dir)
+    )
+
+
+NAV_RETURN_ATTRIBUTION_SQL = NAV_CURRENT_CTE + """
+, ret AS (
+  SELECT u.fund_id, u.as_of_month AS month, u.nav_per_unit / p.nav_per_unit - 1 AS r
+  FROM usable u JOIN usable p ON p.fund_id = u.fund_id AND p.as_of_month = CAST(u.as_of_month - INTERVAL 1 MONTH AS DATE)
+),
+calls AS (
+  SELECT fund_id, CAST(date_trunc('month', txn_date) AS DATE) AS month, SUM(amount) AS called
+  FROM transaction_feed
+  WHERE txn_type = 'capital_call' AND amount IS NOT NULL AND fund_id IS NOT NULL AND txn_date IS NOT NULL
+  GROUP BY 1, 2
+),
+held AS (
+  SELECT r.fund_id, r.month, r.r, SUM(c.called) AS w
+  FROM ret r JOIN calls c ON c.fund_id = r.fund_id AND c.month < r.month
+  GROUP BY r.fund_id, r.month, r.r HAVING SUM(c.called) > 0
+),
+attrs AS (
+  SELECT fund_id, MIN(asset_class) AS asset_class, CAST(MIN(vintage_year) AS VARCHAR) AS vintage_year
+  FROM fund_feed WHERE fund_id IS NOT NULL GROUP BY fund_id
+),
+x AS (SELECT h.month, h.w, CAST(h.w AS DOUBLE) * h.r AS wr, a.asset_class, a.vintage_year FROM held h JOIN attrs a USING (fund_id)),
+tot AS (SELECT month, CAST(SUM(w) AS DOUBLE) AS tw, SUM(wr) AS twr FROM x GROUP BY month),
+seg AS (
+  SELECT month, 'asset_class' AS dimension, asset_class AS segment, COUNT(*) AS funds, SUM(w) AS sw, SUM(wr) AS swr
+  FROM x GROUP BY month, asset_class
+  UNION ALL
+  SELECT month, 'vintage_year', vintage_year, COUNT(*), SUM(w), SUM(wr) FROM x GROUP BY month, vintage_year
+)
+SELECT s.month, s.dimension, s.segment, CAST(s.funds AS INTEGER) AS funds, CAST(s.sw AS DOUBLE) / t.tw AS weight,
+       s.swr / CAST(s.sw AS DOUBLE) AS segment_return, s.swr / t.tw AS contribution, t.twr / t.tw AS portfolio_return
+FROM seg s JOIN tot t USING (month)
+"""
+
+
 def asof_nav_for_transactions(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Each transaction with its fund's latest usable NAV on or before its date."""
     return nav.asof_nav(feeds.transactions(spark, feeds_dir), current(spark, feeds_dir))

@@ -1,13 +1,14 @@
-"""NAV drawdown on hand-built series and against a direct walk over random ones."""
+"""NAV drawdown on hand-built series and against a direct walk over random ones; return attribution by hand."""
 
 from __future__ import annotations
 
 import datetime as dt
 import math
 import random
+from decimal import Decimal
 
 from fundmart.operators import nav
-from fundmart.schemas import NAV_FEED
+from fundmart.schemas import FUND_FEED, NAV_FEED, TRANSACTION_FEED
 
 
 def _m(y, mo):
@@ -80,3 +81,60 @@ def test_drawdown_matches_a_direct_walk(spark):
         assert (r.trough_month, r.trough_nav_per_unit, r.peak_nav_per_unit, r.peak_month) == (month, v, peak, peak_month)
         assert math.isclose(r.max_drawdown, dd, abs_tol=1e-12) and math.isclose(r.current_drawdown, now, abs_tol=1e-12)
         assert r.months == len(s) and r.latest_month == s[-1][0]
+
+
+def test_return_attribution_hand_built(spark):
+    # Made-up funds, capital calls and NAV reports for the test.
+    funds = [
+        (1, "A", "Buyout", "Drawdown", "M1", 2020, _m(2020, 1)),
+        (2, "B", "Buyout", "Drawdown", "M2", 2021, _m(2021, 1)),
+        (3, "C", "Credit", "Evergreen", "M3", 2021, _m(2021, 1)),
+        (3, "C again", "Venture", "Evergreen", "M3", 2022, _m(2021, 1)),  # listed twice: smallest class, earliest year
+        (4, "D", None, "Drawdown", "M4", None, _m(2021, 1)),
+    ]
+
+    def call(tid, fund, day, amount, kind="capital_call"):
+        return (tid, 1, fund, day, kind, Decimal(amount), AT, "f.csv", None)
+
+    txns = [
+        call(1, 1, dt.date(2021, 1, 10), "100.00"), call(2, 2, dt.date(2021, 1, 20), "300.00"),
+        call(3, 3, dt.date(2021, 1, 5), "100.00"), call(4, 4, dt.date(2021, 1, 5), "50.00"),
+        call(5, 1, dt.date(2021, 2, 3), "900.00"),          # booked in February: counts from March on
+        call(6, 2, dt.date(2021, 1, 2), "999.00", "fee"),   # not a capital call
+        call(7, 9, dt.date(2021, 1, 2), "500.00"),          # fund not listed: left out
+    ]
+    navs = [(f, _m(2021, mo), v, AT) for f, series in {
+        1: [10.0, 11.0, 11.0], 2: [20.0, 18.0, 18.0], 3: [5.0, 5.5, 5.5], 4: [1.0, 1.0, 1.0], 9: [1.0, 2.0, 2.0],
+    }.items() for mo, v in zip((1, 2, 3), series)]
+    got = nav.return_attribution(
+        nav.nav_current(spark.createDataFrame(navs, NAV_FEED)),
+        spark.createDataFrame(txns, TRANSACTION_FEED),
+        spark.createDataFrame(funds, FUND_FEED),
+    ).collect()
+    rows = {(r.month, r.dimension, r.segment): r for r in got}
+    feb = _m(2021, 2)
+    # February weights: fund 1 100, fund 2 300, fund 3 100, fund 4 50; returns 0.1, -0.1, 0.1, 0.0.
+    total = 550.0
+    port = (100 * 0.1 + 300 * -0.1 + 100 * 0.1 + 50 * 0.0) / total
+    buyout = rows[(feb, "asset_class", "Buyout")]
+    assert buyout.funds == 2 and math.isclose(buyout.weight, 400 / total)
+    assert math.isclose(buyout.segment_return, (100 * 0.1 + 300 * -0.1) / 400)
+    assert math.isclose(buyout.contribution, (100 * 0.1 + 300 * -0.1) / total)
+    assert math.isclose(rows[(feb, "asset_class", "Credit")].weight, 100 / total)
+    assert rows[(feb, "asset_class", None)].funds == 1
+    assert {k[2] for k in rows if k[:2] == (feb, "vintage_year")} == {"2020", "2021", None}
+    assert rows[(feb, "vintage_year", "2021")].funds == 2
+    for r in got:
+        if r.month == feb:
+            assert math.isclose(r.portfolio_return, port)
+    # March: every return is 0 and fund 1 now holds 1000.
+    mar = _m(2021, 3)
+    assert math.isclose(rows[(mar, "asset_class", "Buyout")].weight, 1300 / 1450)
+    assert all(r.portfolio_return == 0 for r in got if r.month == mar)
+    # January has no earlier calls and no earlier month: no rows.
+    assert {r.month for r in got} == {feb, mar}
+    for dim in ("asset_class", "vintage_year"):
+        for month in (feb, mar):
+            parts = [r for r in got if r.month == month and r.dimension == dim]
+            assert math.isclose(sum(r.contribution for r in parts), parts[0].portfolio_return, abs_tol=1e-12)
+            assert math.isclose(sum(r.weight for r in parts), 1.0)

@@ -1,6 +1,6 @@
 """NAV history operators: restatement resolution, usable series, returns,
-gaps, forward-filled series, anomaly flags, drawdowns, as-of lookup and trend
-forecast.
+gaps, forward-filled series, anomaly flags, drawdowns, trailing volatility,
+return attribution, as-of lookup and trend forecast.
 
 Every operator first reduces the feed to one row per fund and month
 (``nav_current``), so windows partition by fund over at most a few hundred
@@ -11,6 +11,8 @@ calendar grid.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -174,6 +176,28 @@ def drawdown(current: DataFrame) -> DataFrame:
     )
 
 
+def rolling_volatility(current: DataFrame, months: int = 12, min_returns: int = 6) -> DataFrame:
+    """Trailing volatility of each fund's monthly NAV returns.
+
+    For each month with a return, the returns of that month and the
+    ``months - 1`` calendar months before it (a month without a return simply
+    adds nothing) give their count, mean and sample standard deviation; the
+    deviation times sqrt(12) is the annualized volatility. Months whose window
+    holds fewer than ``min_returns`` returns are left out. The window is a
+    range frame over a month number within one fund, so it sees at most a few
+    hundred rows.
+    """
+    r = monthly_returns(current).withColumn("_mi", F.year("as_of_month") * 12 + F.month("as_of_month"))
+    w = Window.partitionBy("fund_id").orderBy("_mi").rangeBetween(-(months - 1), 0)
+    rows = r.select(
+        "fund_id", "as_of_month",
+        F.count(F.lit(1)).over(w).cast("int").alias("return_months"),
+        F.avg("monthly_return").over(w).alias("mean_return"),
+        (F.stddev_samp("monthly_return").over(w) * F.lit(math.sqrt(12))).alias("annualized_volatility"),
+    )
+    return rows.where(F.col("return_months") >= min_returns)
+
+
 def return_attribution(current: DataFrame, transactions: DataFrame, funds: DataFrame) -> DataFrame:
     """Each month's portfolio NAV return, weighted by paid-in capital, split by
     asset class and by vintage year.

@@ -1,6 +1,6 @@
 """Report jobs over the NAV feed: restatement resolution, usable series,
-returns, gaps, forward fill, anomalies, drawdowns, paid-in-weighted return
-attribution, as-of lookup and trend forecast.
+returns, gaps, forward fill, anomalies, drawdowns, trailing volatility,
+paid-in-weighted return attribution, as-of lookup and trend forecast.
 
 Every job first reduces the feed to one row per fund and reported month
 (``nav_current``), so later windows partition by fund over bounded groups.
@@ -151,6 +151,26 @@ FROM worst w JOIN d t ON t.fund_id = w.fund_id AND t.as_of_month = w.trough_mont
 """
 
 
+def nav_rolling_volatility(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Per fund and month: count, mean and annualized volatility of the monthly returns of the trailing year."""
+    return nav.rolling_volatility(current(spark, feeds_dir))
+
+
+NAV_ROLLING_VOLATILITY_SQL = NAV_CURRENT_CTE + """
+, ret AS (
+  SELECT u.fund_id, u.as_of_month, u.nav_per_unit / p.nav_per_unit - 1 AS r,
+         year(u.as_of_month) * 12 + month(u.as_of_month) AS mi
+  FROM usable u JOIN usable p ON p.fund_id = u.fund_id AND p.as_of_month = CAST(u.as_of_month - INTERVAL 1 MONTH AS DATE)
+),
+win AS (
+  SELECT fund_id, as_of_month, CAST(COUNT(*) OVER w AS INTEGER) AS return_months, AVG(r) OVER w AS mean_return,
+         STDDEV_SAMP(r) OVER w * sqrt(12) AS annualized_volatility
+  FROM ret WINDOW w AS (PARTITION BY fund_id ORDER BY mi RANGE BETWEEN 11 PRECEDING AND CURRENT ROW)
+)
+SELECT * FROM win WHERE return_months >= 6
+"""
+
+
 def nav_return_attribution(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Monthly portfolio NAV return weighted by paid-in capital, split into asset class and vintage contributions."""
     return nav.return_attribution(

@@ -1,4 +1,4 @@
-"""NAV drawdown on hand-built series and against a direct walk over random ones; return attribution by hand."""
+"""NAV drawdown and trailing volatility against direct computations; return attribution by hand."""
 
 from __future__ import annotations
 
@@ -138,3 +138,44 @@ def test_return_attribution_hand_built(spark):
             parts = [r for r in got if r.month == month and r.dimension == dim]
             assert math.isclose(sum(r.contribution for r in parts), parts[0].portfolio_return, abs_tol=1e-12)
             assert math.isclose(sum(r.weight for r in parts), 1.0)
+
+
+def test_rolling_volatility_matches_a_direct_computation(spark):
+    import statistics
+
+    rnd = random.Random(11)
+    rows, series = [], {}
+    for fund in range(1, 15):
+        v, month, s = 50.0, _m(2021, 1), {}
+        for _ in range(rnd.randint(2, 40)):
+            v = round(v * rnd.uniform(0.9, 1.1), 3)
+            if rnd.random() < 0.1:
+                rows.append((fund, month, float("nan"), AT))  # an unusable month breaks the return chain
+            else:
+                rows.append((fund, month, v, AT))
+                s[month] = v
+            month = _m(month.year + month.month // 12, month.month % 12 + 1)
+        series[fund] = s
+    got = {(r.fund_id, r.as_of_month): r for r in nav.rolling_volatility(
+        nav.nav_current(spark.createDataFrame(rows, NAV_FEED))).collect()}
+
+    def index(d):
+        return d.year * 12 + d.month
+
+    want = {}
+    for fund, s in series.items():
+        rets = {}
+        for month, v in s.items():
+            prev = _m(month.year - (month.month == 1), (month.month - 2) % 12 + 1)
+            if prev in s:
+                rets[month] = v / s[prev] - 1
+        for month in rets:
+            window = [r for m, r in rets.items() if 0 <= index(month) - index(m) <= 11]
+            if len(window) >= 6:
+                want[(fund, month)] = (len(window), statistics.fmean(window), statistics.stdev(window) * math.sqrt(12))
+    assert set(got) == set(want) and want
+    for key, (n, mean, vol) in want.items():
+        r = got[key]
+        assert r.return_months == n
+        assert math.isclose(r.mean_return, mean, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r.annualized_volatility, vol, rel_tol=1e-9, abs_tol=1e-12)

@@ -4,6 +4,8 @@ dimension and the quarterly capital-account statement.
 
 Each writes under a folder given by the caller (by default a new folder
 under the session's shared folder) and returns what it wrote, read back.
+The investor dimension refuses a folder that already exists rather than
+replace its contents.
 Partitioned writes use dynamic partition overwrite, so rewriting a
 partition replaces only its files, and a rebalance by the partition column
 so a large partition is split across tasks and small ones are combined.
@@ -54,6 +56,7 @@ def quarantine_transactions(spark: SparkSession, feeds_dir: str, path: str | Non
     flagged = quality.validate_transactions(feeds.transactions(spark, feeds_dir), feeds.funds(spark, feeds_dir))
     out = flagged.withColumn("outcome", F.coalesce("reason", F.lit("clean")))
     stored = write_partitioned(out, f"{path}/records", "outcome")
+    # The counts summarize every outcome stored under records, so they are rewritten with them.
     stored.groupBy("outcome").count().write.mode("overwrite").parquet(f"{path}/counts")
     return stored.where(F.col("outcome") != "clean").drop("outcome")
 
@@ -83,7 +86,7 @@ def clean_transactions(stored_dir: str, spark: SparkSession) -> DataFrame:
 def investor_dim(spark: SparkSession, feeds_dir: str, path: str | None = None) -> DataFrame:
     """Write the cleaned investor dimension and return it read back."""
     path = path or run_dir(spark, "investor_dim")
-    quality.investor_dim(feeds.investors(spark, feeds_dir)).write.mode("overwrite").parquet(path)
+    quality.investor_dim(feeds.investors(spark, feeds_dir)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

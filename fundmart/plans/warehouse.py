@@ -113,6 +113,8 @@ class Warehouse:
         self.spark = spark
         self.database = _check_name(database)
         self.location = location.rstrip("/")
+        # Table versions this object wrote; only these are ever dropped.
+        self._written: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.location}'")
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._q('load_log')} "
@@ -147,22 +149,34 @@ class Warehouse:
         If computing or writing ``df`` fails, the view still names the old
         version and nothing else changed (the partial version is dropped).
         The written rows pass through ``observation`` when one is given.
+        Older versions that this object wrote are dropped; versions left by
+        earlier runs are kept and listed by ``superseded_versions``.
         """
         _check_name(name)
         versions = self._versions(name)
         version = f"{name}__v{(versions[-1] + 1) if versions else 1:06d}"
         if observation is not None:
             df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        self._written.add(version)
         try:
             df.write.format("parquet").saveAsTable(f"{self.database}.{version}")
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._q(version)}")
+            self._written.discard(version)
             raise
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._q(name)} AS SELECT * FROM {self._q(version)}")
         for v in versions:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._q(f'{name}__v{v:06d}')}")
+            old = f"{name}__v{v:06d}"
+            if old in self._written:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self._q(old)}")
+                self._written.discard(old)
         return self.table(name)
 
+    def superseded_versions(self, name: str) -> list[str]:
+        """Stored versions of ``name`` other than the one its view reads."""
+        versions = self._versions(name)
+        return [f"{name}__v{v:06d}" for v in versions[:-1]]
+
     # -- load log -------------------------------------------------------------
 
     def log(self, rows: Iterable[dict]) -> None:

@@ -35,6 +35,16 @@ def test_replace_table_switches_versions_and_keeps_old_on_failure(spark, wh):
     assert [r.id for r in wh.table("t").collect()] == [3]
     versions = [t.name for t in spark.catalog.listTables(wh.database) if t.name.startswith("t__v")]
     assert len(versions) == 1
+    assert wh.superseded_versions("t") == []
+
+
+def test_replace_table_keeps_versions_written_by_an_earlier_run(spark, wh):
+    wh.replace_table(spark.createDataFrame([(1,)], "id bigint"), "kept")
+    later = Warehouse(spark, wh.database, wh.location)
+    later.replace_table(spark.createDataFrame([(2,)], "id bigint"), "kept")
+    later.replace_table(spark.createDataFrame([(3,)], "id bigint"), "kept")
+    assert [r.id for r in later.table("kept").collect()] == [3]
+    assert later.superseded_versions("kept") == ["kept__v000001"]
 
 
 def test_raw_load_rejects_a_mismatched_feed_before_writing(spark, wh):

@@ -180,3 +180,11 @@ def test_investor_dim_matches_the_cleaning_rules(spark, small_dir, con):
                               r["referred_by_investor_id"])
            for r in exports.investor_dim(spark, small_dir).collect()}
     assert got == want
+
+
+def test_investor_dimension_export_refuses_an_existing_folder(spark, small_dir, new_dir):
+    path = new_dir("investor_dim")
+    first = exports.investor_dim(spark, small_dir, path).count()
+    with pytest.raises(Exception):
+        exports.investor_dim(spark, small_dir, path)
+    assert spark.read.parquet(path).count() == first

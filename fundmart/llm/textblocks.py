@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 2 << 20
 """Texts are handled in blocks of about this size; a longer text forms its own block."""
 
+ROW_BITS = 14
+"""A block has fewer than ``2 ** ROW_BITS`` texts, so a row fits above a 50-bit hash."""
+
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -104,7 +107,7 @@ def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, Text
     begin = 0
     while begin < len(texts):
         limit = (sizes[begin - 1] if begin else 0) + BLOCK_BYTES
-        end = max(begin + 1, int(np.searchsorted(sizes, limit, side="right")))
+        end = min(begin + 2**ROW_BITS, max(begin + 1, int(np.searchsorted(sizes, limit, side="right"))))
         yield slice(begin, end), TextBlock(texts[begin:end])
         begin = end
 
@@ -134,3 +137,18 @@ def shingles(word_hashes: np.ndarray, word_rows: np.ndarray, rows: int, size: in
         combined[first[row]] = total
     keep[first[short]] = True
     return mixed(combined[keep]), word_rows[keep], at[keep]
+
+
+def shingle_sets(block: TextBlock, size: int, separators: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of every text, as ascending 50-bit ids, and where each text's end.
+
+    Words are compared without regard to the case of A-Z. The ids of row ``i`` lie
+    between ``bounds[i]`` and ``bounds[i + 1]``.
+    """
+    starts, ends = block.words(separators)
+    ids, rows, _ = shingles(block.hashes(starts, ends, lower=True), block.row_of(starts), block.rows, size)
+    row_shift, id_shift = np.uint64(64 - ROW_BITS), np.uint64(ROW_BITS)
+    keyed = np.sort((rows.astype(np.uint64) << row_shift) | (ids >> id_shift))
+    keyed = keyed[np.append(True, keyed[1:] != keyed[:-1])] if len(keyed) else keyed
+    counts = np.bincount((keyed >> row_shift).astype(np.int64), minlength=block.rows)
+    return keyed & ((np.uint64(1) << row_shift) - np.uint64(1)), np.concatenate(([0], np.cumsum(counts)))

@@ -221,6 +221,13 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int) -> DataFrame
     )
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int) -> DataFrame:
+    """The documents without those that have a near-duplicate of smaller id."""
+    groups = group_near_duplicates(documents, shingle_words)
+    repeated = stored(groups.where(~F.col("kept")).select("doc_id").distinct())
+    return lookup_join(documents, repeated, "doc_id", "left_anti", limit=LOOKUP_ROWS)
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents by shingles of four words."""
     return group_near_duplicates(read_corpus(spark, tables_dir, "documents"), 4)

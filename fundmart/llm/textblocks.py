@@ -51,7 +51,24 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-class TextBlock:
+class ByteBlock:
+    """Byte strings laid end to end in ``data``, each from its start to its end."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+        self.data, self.starts, self.ends, self.rows = data, starts, ends, len(starts)
+        self._prefix: dict[bool, np.ndarray] = {}
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+        """64-bit hashes of byte spans; ``lower`` treats A-Z as a-z."""
+        size = 1 << max(len(self.data), BLOCK_BYTES).bit_length()
+        if lower not in self._prefix:
+            terms = (_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * _powers(_BASE, size)[: len(self.data)]
+            self._prefix[lower] = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
+        prefix = self._prefix[lower]
+        return (prefix[ends] - prefix[starts]) * _powers(pow(_BASE, -1, 2**64), size)[starts]
+
+
+class TextBlock(ByteBlock):
     """The texts of a few rows; a null text is an empty one."""
 
     def __init__(self, texts: pa.Array):
@@ -61,11 +78,7 @@ class TextBlock:
         )
         _, offsets, data = ended.buffers()
         bounds = np.frombuffer(offsets, dtype=np.int64)[ended.offset : ended.offset + len(ended) + 1]
-        self.data = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]]
-        self.starts = bounds[:-1] - bounds[0]
-        self.ends = bounds[1:] - bounds[0] - 1
-        self.rows = len(texts)
-        self._prefix: dict[bool, np.ndarray] = {}
+        super().__init__(np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0] - 1)
 
     def counts(self, selected: np.ndarray) -> np.ndarray:
         """How many of the bytes marked in ``selected`` each text has."""
@@ -89,15 +102,6 @@ class TextBlock:
         ends = np.flatnonzero(self.data == 0x0A)
         return np.concatenate(([0], ends[:-1] + 1)) if len(ends) else ends, ends
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-        """64-bit hashes of byte spans; ``lower`` treats A-Z as a-z."""
-        size = 1 << max(len(self.data), BLOCK_BYTES).bit_length()
-        if lower not in self._prefix:
-            terms = (_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * _powers(_BASE, size)[: len(self.data)]
-            self._prefix[lower] = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        prefix = self._prefix[lower]
-        return (prefix[ends] - prefix[starts]) * _powers(pow(_BASE, -1, 2**64), size)[starts]
-
 
 def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[slice, TextBlock]]:
     """Cut a column into blocks of whole texts; yields the rows and their block."""

@@ -12,14 +12,15 @@ agree for a whole passage are found without comparing each with all others:
 3. Where repeats meet in the sorted order, binary search over prefix hashes extends them
    to the longest common stretch, whose bytes are then compared to rule out collisions.
 
-Anchors with very many occurrences are not gathered: their passages are counted by hash
-with Spark's partial aggregation.
+Anchors with very many occurrences are not gathered. The extent of their repeats is found
+by halving the range of passages around them, with Spark counting equal strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,29 +30,30 @@ from pyspark.sql import functions as F
 
 from fundmart.functions.joins import fits_broadcast, lookup_join
 from fundmart.llm.corpus import map_texts, read_corpus, stored
-from fundmart.llm.textblocks import ByteBlock, TextBlock, mixed
+from fundmart.llm.textblocks import ByteBlock, TextBlock
 
 PASSAGE = 200
 ANCHOR = 50
 KNOWN_ANCHORS = 8_000_000
 """Repeated anchors are sent to the scanning tasks up to this many (64 MB), else joined by a shuffle."""
-CROWDED = 5_000
+CROWDED = 20_000
 """Occurrences from which an anchor's passages are counted by Spark instead of in one task."""
 GROUP_BYTES = 1 << 20
 LOOKUP_ROWS = 1_000_000
 
 
-def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, row, first and last passage start of every anchor in a block."""
+def anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
+    """Hash, row, place, first and last passage start of every anchor in a block."""
     lengths = block.ends - block.starts
     count = np.maximum(lengths - PASSAGE + 1, 0)
     none = np.zeros(0, np.int64)
     if not count.any():
-        return none.view(np.uint64), none, none, none
-    at = np.arange(len(block.data) - ANCHOR + 1)
-    grams = mixed(block.hashes(at, at + ANCHOR))
-    places = np.uint64((1 << max(len(at) - 1, 1).bit_length()) - 1)
-    least = (grams & ~places) | at.astype(np.uint64)
+        return none.view(np.uint64), none, none, none, none
+    grams = block.rolling(ANCHOR)
+    grams ^= grams >> np.uint64(32)
+    grams *= np.uint64(0x9FB21C651E98DF25)
+    places = np.uint64((1 << len(grams).bit_length()) - 1)
+    least = (grams & ~places) | np.arange(len(grams), dtype=np.uint64)
     span, wanted = 1, PASSAGE - ANCHOR + 1
     while 2 * span <= wanted:
         least = np.minimum(least[:-span], least[span:])
@@ -64,25 +66,25 @@ def anchors(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
     new = np.append(True, (anchor[1:] != anchor[:-1]) | (rows[1:] != rows[:-1]))
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(starts)) - 1
-    return grams[anchor[first]], rows[first], starts[first], starts[last]
+    return grams[anchor[first]], rows[first], anchor[first], starts[first], starts[last]
 
 
 def _surroundings(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
     """One row per anchor, of ``known`` ones only if given, with the bytes of all its passages."""
 
     def columns(block: TextBlock, rows: pa.RecordBatch) -> dict:
-        grams, row, first, last = anchors(block)
+        grams, row, place, first, last = anchors(block)
         if known is not None:
             near = np.minimum(np.searchsorted(known, grams), len(known) - 1)
             kept = known[near] == grams
-            grams, row, first, last = grams[kept], row[kept], first[kept], last[kept]
+            grams, row, place, first, last = grams[kept], row[kept], place[kept], first[kept], last[kept]
         raw = block.data.tobytes()
         return {
-            "anchor": grams.view(np.int64), "text_id": rows.column("text_id").take(pa.array(row)), "first": first - block.starts[row],
+            "anchor": grams.view(np.int64), "text_id": rows.column("text_id").take(pa.array(row)), "first": first - block.starts[row], "place": place - block.starts[row],
             "bytes": pa.array([raw[a:b] for a, b in zip(first.tolist(), (last + PASSAGE).tolist())], pa.binary()),
         }
 
-    return map_texts(texts, columns, "anchor long, text_id string, first long, bytes binary")
+    return map_texts(texts, columns, "anchor long, text_id string, first long, place long, bytes binary")
 
 
 def _common(block: ByteBlock, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
@@ -104,7 +106,7 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     count = ends - starts - PASSAGE + 1
     suffixes = np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)
     stops = np.repeat(ends, count)
-    hashes = block.hashes(suffixes, suffixes + PASSAGE)
+    hashes = block.rolling(PASSAGE)[suffixes]
     order = np.argsort(hashes, kind="stable")
     same = np.flatnonzero(hashes[order[1:]] == hashes[order[:-1]])
     partner = np.full(len(suffixes), -1)
@@ -118,8 +120,9 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
     heads = np.flatnonzero(repeated & ~follows)
     a, b = suffixes[heads], partner[heads]
     length = _common(block, a, b, np.minimum(stops[heads] - a, stop_of[b] - b))
+    raw = data.tobytes()
     for i, (x, y, n) in enumerate(zip(a.tolist(), b.tolist(), length.tolist())):
-        if not np.array_equal(data[x : x + n], data[y : y + n]):
+        if raw[x : x + n] != raw[y : y + n]:
             repeated[heads[i] : np.searchsorted(suffixes, x + n - PASSAGE, side="right")] = False
     return suffixes[repeated]
 
@@ -160,22 +163,37 @@ def _spans(groups: DataFrame) -> DataFrame:
 
 
 def _crowded_spans(rows: DataFrame) -> DataFrame:
-    """The same for anchors with very many occurrences, one row per passage instead of per anchor."""
+    """The same for anchors with very many occurrences, without bringing those together.
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, starts, found = [], [], []
-            for row, (first, raw) in enumerate(zip(batch.column("first").to_pylist(), batch.column("bytes").to_pylist())):
-                count = len(raw) - PASSAGE + 1
-                ids += [row] * count
-                starts += range(first, first + count)
-                found += [hashlib.blake2b(raw[k : k + PASSAGE], digest_size=16).digest() for k in range(count)]
-            columns = [batch.column("text_id").take(pa.array(ids, pa.int64())), pa.array(starts, pa.int64()), pa.array(found, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["text_id", "start", "passage"])
-
-    passages = rows.select("text_id", "first", "bytes").mapInArrow(digests, "text_id string, start long, passage binary")
-    repeated = passages.groupBy("passage").agg(F.count("start").alias("n")).where("n > 1").select("passage")
-    return passages.join(repeated, "passage").select("text_id", "start", (F.col("start") + PASSAGE).alias("end"))
+    A row stands for the passages that begin ``low`` to ``high`` bytes before its anchor.
+    If all its bytes occur in other such rows, they are repeated as a whole, and one of
+    them stays to be compared with the rest. The ranges of the rest are halved, at the
+    same offsets in all rows, and a half goes on only if what its passages have in common
+    is repeated.
+    """
+    high, shortest = F.col("place") - F.col("first"), F.octet_length("bytes") - PASSAGE
+    rows = rows.select("text_id", "anchor", "place", (high - shortest).alias("low"), high.alias("high"), "bytes")
+    width = 1 << (PASSAGE - ANCHOR).bit_length()
+    found, keys = [], ["anchor", "low", "high", "digest"]
+    while True:
+        rows = stored(rows.withColumn("digest", F.md5("bytes")))
+        place = F.struct("text_id", "place")
+        whole = stored(rows.groupBy(*keys).agg(F.count("place").alias("n"), F.min(place).alias("one")).where("n > 1").drop("n"))
+        start = F.col("place") - F.col("high")
+        found.append(rows.join(whole, keys).select("text_id", start.alias("start"), (start + F.octet_length("bytes")).alias("end")))
+        if width == 1:
+            return reduce(DataFrame.union, found)
+        width //= 2
+        begin = F.floor(F.col("low") / (2 * width)) * (2 * width)
+        open_rows = rows.join(whole, keys, "left").where(F.col("one").isNull() | (F.col("one") == place))
+        halves = open_rows.withColumn("from", F.explode(F.array(begin, begin + width)))
+        halves = halves.withColumn("near", F.greatest("low", "from")).withColumn("far", F.least("high", F.col("from") + width - 1)).where("near <= far")
+        bytes_ = F.substring("bytes", (F.col("high") - F.col("far") + 1).cast("int"), (F.col("far") - F.col("near") + PASSAGE).cast("int"))
+        halves = halves.select("text_id", "anchor", "place", "from", F.col("near").alias("low"), F.col("far").alias("high"), bytes_.alias("bytes"))
+        shared = F.substring("bytes", (F.col("high") - F.col("from") + 1).cast("int"), F.lit(PASSAGE - width + 1))
+        halves = halves.withColumn("shared", F.md5(shared))
+        again = halves.groupBy("anchor", "from", "shared").agg(F.count("place").alias("n")).where("n > 1").select("anchor", "from", "shared")
+        rows = halves.join(again, ["anchor", "from", "shared"], "left_semi").select("text_id", "anchor", "place", "low", "high", "bytes")
 
 
 def repeated_spans(texts: DataFrame) -> DataFrame:
@@ -195,6 +213,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     crowded = repeated.where(F.col("n") > CROWDED).select("anchor")
     if crowded.isEmpty():
         return _spans(rows.repartition("anchor"))
+    rows = stored(rows)
     calm = lookup_join(rows, crowded, "anchor", "left_anti")
     return _spans(calm.repartition("anchor")).union(_crowded_spans(lookup_join(rows, crowded, "anchor", "left_semi")))
 

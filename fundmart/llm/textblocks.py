@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 """Texts are handled in blocks of about this size; a longer text forms its own block."""
 
 ROW_BITS = 14
@@ -58,14 +58,23 @@ class ByteBlock:
         self.data, self.starts, self.ends, self.rows = data, starts, ends, len(starts)
         self._prefix: dict[bool, np.ndarray] = {}
 
-    def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
-        """64-bit hashes of byte spans; ``lower`` treats A-Z as a-z."""
+    def _hashed(self, lower: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Prefix hashes, and the factors that make a span's hash independent of its place."""
         size = 1 << max(len(self.data), BLOCK_BYTES).bit_length()
         if lower not in self._prefix:
             terms = (_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * _powers(_BASE, size)[: len(self.data)]
             self._prefix[lower] = np.concatenate((np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)))
-        prefix = self._prefix[lower]
-        return (prefix[ends] - prefix[starts]) * _powers(pow(_BASE, -1, 2**64), size)[starts]
+        return self._prefix[lower], _powers(pow(_BASE, -1, 2**64), size)
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+        """64-bit hashes of byte spans; ``lower`` treats A-Z as a-z."""
+        prefix, factors = self._hashed(lower)
+        return (prefix[ends] - prefix[starts]) * factors[starts]
+
+    def rolling(self, size: int) -> np.ndarray:
+        """The hash of the ``size`` bytes from every position on that has as many."""
+        prefix, factors = self._hashed(False)
+        return (prefix[size:] - prefix[:-size]) * factors[: len(prefix) - size]
 
 
 class TextBlock(ByteBlock):

@@ -307,7 +307,7 @@ def signup_cohorts(investors: DataFrame, transactions: DataFrame) -> DataFrame:
     return joined.groupBy(month_start("signup_date").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("investors"),
         F.count_if(F.col("_records") > 0).alias("active"),
-        F.coalesce(F.sum("_paid"), _zero()).alias("paid_in"),
+        F.coalesce(F.sum("_paid"), _zero()).cast("decimal(28,2)").alias("paid_in"),
     )
 
 

@@ -4,8 +4,7 @@ co-investment components.
 The referral links form a functional graph (each investor has at most one
 referrer). Roots are found by pointer doubling, so a chain of length L needs
 only log2(L) join rounds. Co-investment groups are connected components of
-the investor-fund graph, found by alternating min-label propagation. Every
-round cuts its lineage with ``checkpoint()`` into the session's shared
+the investor-fund graph. Every round cuts its lineage with ``checkpoint()`` into the session's shared
 checkpoint folder, so a lost executor recomputes one round, not the whole
 walk. Only round counters and convergence counts reach the driver.
 """
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundmart.functions.joins import lookup_join
+from fundmart.operators.components import connected_components
 from fundmart.session import shared_dir
 
 
@@ -216,26 +216,18 @@ def referral_downline(investors: DataFrame, cycle_block: int = 1 << 16) -> DataF
 def co_investment_components(transactions: DataFrame) -> DataFrame:
     """Connected groups of funds that share investors, directly or through chains.
 
-    Alternating min-label propagation on the distinct investor-fund links:
-    investors take the least label of their funds, funds the least label of
-    their investors, until no fund label changes. A hub investor in every
-    fund only shortens the walk; its link rows aggregate partially before
-    each shuffle.
+    Each fund is linked to the smallest fund of each of its investors, which connects
+    the same funds as all pairs would. The number of rounds grows with the logarithm of
+    the longest chain of funds.
     """
     links = transactions.where(F.col("investor_id").isNotNull() & F.col("fund_id").isNotNull()).select(
         "investor_id", "fund_id"
     ).distinct()
     links = _cut(links)
-    labels = _cut(links.select("fund_id").distinct().withColumn("label", F.col("fund_id")))
-    while True:
-        inv = lookup_join(links, labels, "fund_id", "inner").groupBy("investor_id").agg(F.min("label").alias("ilabel"))
-        new = lookup_join(links, inv, "investor_id", "inner", materialize=True).groupBy("fund_id").agg(F.min("ilabel").alias("label"))
-        new = _cut(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "fund_id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    comp = labels.withColumnRenamed("label", "component_id")
+    first = links.groupBy("investor_id").agg(F.min("fund_id").alias("first_fund"))
+    found = connected_components(links.join(first, "investor_id").select("fund_id", "first_fund"))
+    funds = links.select("fund_id").distinct().join(found.withColumnRenamed("node", "fund_id"), "fund_id", "left")
+    comp = _cut(funds.select("fund_id", F.coalesce("component", "fund_id").alias("component_id")))
     sizes = comp.groupBy("component_id").agg(F.count(F.lit(1)).alias("funds"))
     people = lookup_join(links, comp, "fund_id", "inner").select("component_id", "investor_id").distinct().groupBy(
         "component_id"

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.functions.columns import is_month_start, month_start, usable_nav
+from fundmart.functions.columns import is_month_start, month_start, strip_ws, usable_nav
 from fundmart.functions.joins import lookup_join
 
 
@@ -206,7 +206,8 @@ def return_attribution(current: DataFrame, transactions: DataFrame, funds: DataF
     calls booked in earlier months; its weight is that paid-in capital. For
     each dimension the segments' contributions (segment weight times segment
     return) add up to the portfolio return. A fund listed more than once takes
-    its smallest asset class and earliest vintage year.
+    its smallest asset class, without regard to case and outer blanks, and its
+    earliest vintage year.
 
     Paid-in capital before each month is a running sum per fund over its
     months (calls pre-summed per fund and month, so a fund holding much of
@@ -225,7 +226,7 @@ def return_attribution(current: DataFrame, transactions: DataFrame, funds: DataF
         "fund_id", "month", "_r", F.sum("_called").over(w).alias("_w")
     ).where(F.col("_r").isNotNull() & (F.col("_w") > 0))
     attrs = funds.where(F.col("fund_id").isNotNull()).groupBy("fund_id").agg(
-        F.min("asset_class").alias("asset_class"), F.min("vintage_year").cast("string").alias("vintage_year")
+        F.min(F.lower(strip_ws("asset_class"))).alias("asset_class"), F.min("vintage_year").cast("string").alias("vintage_year")
     )
     rows = lookup_join(held, attrs, "fund_id", "inner").select(
         "month", "_w", (F.col("_w").cast("double") * F.col("_r")).alias("_wr"),

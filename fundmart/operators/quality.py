@@ -318,7 +318,10 @@ def fund_name_collisions(funds: DataFrame) -> DataFrame:
 
 
 def outside_fund_life(transactions: DataFrame, funds: DataFrame, first_day, last_day) -> DataFrame:
-    """Transactions dated before their fund's inception or outside the calendar."""
+    """Transactions dated before their fund's inception or outside the calendar.
+
+    ``days_off`` counts from the nearest of the bounds that the date violates.
+    """
     inception = funds.groupBy("fund_id").agg(F.min("inception_date").alias("inception_date"))
     t = lookup_join(transactions.where(F.col("txn_date").isNotNull()).select("transaction_id", "fund_id", "txn_date"),
                     inception, "fund_id", "left")
@@ -326,10 +329,10 @@ def outside_fund_life(transactions: DataFrame, funds: DataFrame, first_day, last
     lo, hi = F.lit(first_day), F.lit(last_day)
     before = F.col("inception_date").isNotNull() & (d < F.col("inception_date"))
     reason = F.when(before, "before_inception").when((d < lo) | (d > hi), "outside_calendar")
-    days = (
-        F.when(before, F.datediff("inception_date", d))
-        .when(d < lo, F.datediff(lo, d))
-        .when(d > hi, F.datediff(d, hi))
+    days = F.least(
+        F.when(before, F.datediff("inception_date", d)),
+        F.when(d < lo, F.datediff(lo, d)),
+        F.when(d > hi, F.datediff(d, hi)),
     )
     return t.select("transaction_id", "fund_id", "txn_date", "inception_date", reason.alias("reason"),
                     days.cast("int").alias("days_off")).where(F.col("reason").isNotNull())

@@ -50,14 +50,16 @@ def quarantine_transactions(spark: SparkSession, feeds_dir: str, path: str | Non
 
     One pass: every record is written once under ``outcome=clean`` or
     ``outcome=<first broken rule>``. Counts per outcome are written beside
-    them, under ``counts``.
+    them, under ``counts``. Each run writes a complete new set; a given
+    ``path`` must not exist yet.
     """
     path = (path or run_dir(spark, "validated_transactions")).rstrip("/")
     flagged = quality.validate_transactions(feeds.transactions(spark, feeds_dir), feeds.funds(spark, feeds_dir))
     out = flagged.withColumn("outcome", F.coalesce("reason", F.lit("clean")))
-    stored = write_partitioned(out, f"{path}/records", "outcome")
+    out.hint("rebalance", "outcome").write.partitionBy("outcome").parquet(f"{path}/records")
+    stored = spark.read.schema(out.schema).parquet(f"{path}/records").select(*out.columns)
     # The counts summarize every outcome stored under records, so they are rewritten with them.
-    stored.groupBy("outcome").count().write.mode("overwrite").parquet(f"{path}/counts")
+    stored.groupBy("outcome").count().write.parquet(f"{path}/counts")
     return stored.where(F.col("outcome") != "clean").drop("outcome")
 
 

@@ -210,8 +210,8 @@ t AS (
   FROM transaction_feed t LEFT JOIN inc ON inc.fund_id = t.fund_id WHERE t.txn_date IS NOT NULL
 )
 SELECT transaction_id, fund_id, txn_date, inception_date, reason,
-       CAST(CASE WHEN reason = 'before_inception' THEN date_diff('day', txn_date, inception_date)
-                 WHEN txn_date < DATE '2021-01-01' THEN date_diff('day', txn_date, DATE '2021-01-01')
-                 ELSE date_diff('day', DATE '2025-06-30', txn_date) END AS INTEGER) AS days_off
+       CAST(LEAST(CASE WHEN txn_date < inception_date THEN date_diff('day', txn_date, inception_date) END,
+                  CASE WHEN txn_date < DATE '2021-01-01' THEN date_diff('day', txn_date, DATE '2021-01-01') END,
+                  CASE WHEN txn_date > DATE '2025-06-30' THEN date_diff('day', DATE '2025-06-30', txn_date) END) AS INTEGER) AS days_off
 FROM t WHERE reason IS NOT NULL
 """

@@ -195,7 +195,7 @@ held AS (
   GROUP BY r.fund_id, r.month, r.r HAVING SUM(c.called) > 0
 ),
 attrs AS (
-  SELECT fund_id, MIN(asset_class) AS asset_class, CAST(MIN(vintage_year) AS VARCHAR) AS vintage_year
+  SELECT fund_id, MIN(LOWER(TRIM(asset_class))) AS asset_class, CAST(MIN(vintage_year) AS VARCHAR) AS vintage_year
   FROM fund_feed WHERE fund_id IS NOT NULL GROUP BY fund_id
 ),
 x AS (SELECT h.month, h.w, CAST(h.w AS DOUBLE) * h.r AS wr, a.asset_class, a.vintage_year FROM held h JOIN attrs a USING (fund_id)),

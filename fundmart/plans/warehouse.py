@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import time
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -133,15 +135,10 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(_check_name(name), self.database)
 
-    def _versions(self, name: str) -> list[int]:
-        prefix = f"{name}__v"
-        out = []
-        for t in self.spark.catalog.listTables(self.database):
-            if t.name.startswith(prefix.lower()) or t.name.startswith(prefix):
-                tail = t.name[len(prefix):]
-                if tail.isdigit():
-                    out.append(int(tail))
-        return sorted(out)
+    def _versions(self, name: str) -> list[str]:
+        """The stored versions of a table, oldest first."""
+        prefix = f"{name}__v".lower()
+        return sorted(t.name for t in self.spark.catalog.listTables(self.database) if t.name.lower().startswith(prefix))
 
     def replace_table(self, df: DataFrame, name: str, observation: Observation | None = None) -> DataFrame:
         """Replace table ``name`` by ``df``: write a new version, then switch the view to it.
@@ -149,33 +146,35 @@ class Warehouse:
         If computing or writing ``df`` fails, the view still names the old
         version and nothing else changed (the partial version is dropped).
         The written rows pass through ``observation`` when one is given.
-        Older versions that this object wrote are dropped; versions left by
-        earlier runs are kept and listed by ``superseded_versions``.
+        Every version has a name of its own, so writers at the same time never
+        touch each other's; the view names the one that finished last. Older
+        versions that this object wrote are dropped; versions left by earlier
+        runs are kept and listed by ``superseded_versions``.
         """
         _check_name(name)
-        versions = self._versions(name)
-        version = f"{name}__v{(versions[-1] + 1) if versions else 1:06d}"
+        older = [v for v in self._versions(name) if v in self._written]
+        version = f"{name}__v{time.time_ns():020d}_{uuid.uuid4().hex[:8]}".lower()
         if observation is not None:
             df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        self._written.add(version)
         try:
             df.write.format("parquet").saveAsTable(f"{self.database}.{version}")
         except Exception:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._q(version)}")
-            self._written.discard(version)
             raise
+        self._written.add(version)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._q(name)} AS SELECT * FROM {self._q(version)}")
-        for v in versions:
-            old = f"{name}__v{v:06d}"
-            if old in self._written:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self._q(old)}")
-                self._written.discard(old)
+        for old in older:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._q(old)}")
+            self._written.discard(old)
         return self.table(name)
 
     def superseded_versions(self, name: str) -> list[str]:
         """Stored versions of ``name`` other than the one its view reads."""
         versions = self._versions(name)
-        return [f"{name}__v{v:06d}" for v in versions[:-1]]
+        if not versions:
+            return []
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._q(name)}").where("col_name = 'View Text'").first()
+        return [v for v in versions if described is None or v not in described["data_type"].lower()]
 
     # -- load log -------------------------------------------------------------
 

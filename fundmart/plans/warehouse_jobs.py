@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -230,19 +231,19 @@ GROUP BY d.asset_class
 def run_sql(wh: Warehouse, sql: str, args: dict | None = None) -> DataFrame:
     """Run a caller's read-only query over the warehouse with bound parameters.
 
-    Only queries are accepted (``SELECT``, ``WITH``, ``VALUES``, ``TABLE``,
-    ``FROM``); statements that change data or the catalog are rejected
-    before they reach Spark. Unqualified names resolve in the warehouse.
+    The text runs as a subquery, where the grammar allows queries only: any
+    statement that changes data or the catalog, also one behind a ``WITH`` or
+    ``FROM`` clause, raises ``ValueError`` and nothing runs. Unqualified names
+    resolve in the warehouse.
     """
-    head = sql.lstrip().split(None, 1)[0].upper() if sql.strip() else ""
-    if head not in ("SELECT", "WITH", "VALUES", "TABLE", "FROM", "("):
-        raise ValueError("only read-only queries are accepted")
     catalog = wh.spark.catalog
     previous = catalog.currentDatabase()
     catalog.setCurrentDatabase(wh.database)
     try:
         # Names are resolved here, so the caller's current database is restored at once.
-        return wh.spark.sql(sql, args=args or {})
+        return wh.spark.sql(f"SELECT * FROM (\n{sql.strip().removesuffix(';')}\n)", args=args or {})
+    except ParseException as error:
+        raise ValueError("only read-only queries are accepted") from error
     finally:
         catalog.setCurrentDatabase(previous)
 

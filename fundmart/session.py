@@ -2,9 +2,10 @@
 
 Jobs that write (tables, stream checkpoints, lineage cuts of iterative
 algorithms) place their files under the shared folder the session names in
-``spark.checkpoint.dir``. When that setting is unset, the session's warehouse
-folder (``spark.sql.warehouse.dir``) is used instead and registered as the
-checkpoint folder, so the same code runs unchanged on a cluster and in a test.
+``spark.checkpoint.dir``. When that setting is unset and Spark runs in local mode,
+the session's warehouse folder (``spark.sql.warehouse.dir``) is used instead and
+registered as the checkpoint folder. On a cluster that folder may lie on one machine
+only, so the setting is required there.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_fundmart_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

@@ -49,8 +49,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     """Write ``df`` as delimited text with a header: quotes doubled, nulls as empty fields, ISO dates.
 
     Outer blanks of text values are written as they are, so a read gives back
-    the same values.
+    the same values. Fails when ``path`` exists.
     """
-    (df.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+    (df.write.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .option("dateFormat", "yyyy-MM-dd").csv(path))

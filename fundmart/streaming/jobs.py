@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fundmart.functions.columns import month_start, usable_nav
-from fundmart.functions.joins import lookup_join
+from fundmart.functions.columns import month_start, utc_date
 from fundmart.operators import marts, quality
 from fundmart.schemas import MONEY_SUM, NAV_FEED, TRANSACTION_FEED
 from fundmart.streaming import core
@@ -75,11 +74,11 @@ def late_records(
     not depend on arrival order or batch boundaries.
     """
     t = _txn_stream(spark, landing_dir, files_per_batch)
-    booked = F.col("txn_date").cast("timestamp")
-    late = t.where(F.col("txn_date").isNotNull() & (F.col("received_at") > booked + F.make_interval(days=F.lit(late_after_days))))
+    last_day_in_time = F.unix_date("txn_date").cast("bigint") + late_after_days
+    late = t.where(F.unix_micros("received_at") > last_day_in_time * 86_400_000_000)
     rows = late.select(
         *[c for c in TRANSACTION_FEED.names if c != "memo"],
-        F.datediff(F.to_date("received_at"), F.col("txn_date")).cast("int").alias("delay_days"),
+        F.datediff(utc_date("received_at"), F.col("txn_date")).cast("int").alias("delay_days"),
     )
     _append(rows, output_dir, checkpoint_dir)
     return spark.read.schema(rows.schema).parquet(output_dir)

@@ -44,7 +44,20 @@ def test_replace_table_keeps_versions_written_by_an_earlier_run(spark, wh):
     later.replace_table(spark.createDataFrame([(2,)], "id bigint"), "kept")
     later.replace_table(spark.createDataFrame([(3,)], "id bigint"), "kept")
     assert [r.id for r in later.table("kept").collect()] == [3]
-    assert later.superseded_versions("kept") == ["kept__v000001"]
+    (first,) = later.superseded_versions("kept")
+    assert [r.id for r in later.table(first).collect()] == [1]
+
+
+def test_replace_table_by_two_writers_keeps_both_versions_readable(spark, wh, monkeypatch):
+    other = Warehouse(spark, wh.database, wh.location)
+    monkeypatch.setattr(Warehouse, "_versions", lambda self, name: [])  # neither sees the other's version
+    wh.replace_table(spark.createDataFrame([(1,)], "id bigint"), "shared")
+    failing = spark.range(1).select(F.raise_error(F.lit("boom")).cast("bigint").alias("id"))
+    with pytest.raises(Exception):
+        other.replace_table(failing, "shared")
+    assert [r.id for r in wh.table("shared").collect()] == [1]
+    other.replace_table(spark.createDataFrame([(2,)], "id bigint"), "shared")
+    assert [r.id for r in wh.table("shared").collect()] == [2]
 
 
 def test_raw_load_rejects_a_mismatched_feed_before_writing(spark, wh):

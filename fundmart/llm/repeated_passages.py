@@ -25,7 +25,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.functions.joins import fits_broadcast, lookup_join
@@ -218,6 +218,19 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return _spans(calm.repartition("anchor")).union(_crowded_spans(lookup_join(rows, crowded, "anchor", "left_semi")))
 
 
+def _merged(spans: Column) -> Column:
+    """The spans in order, with those that touch or overlap joined into one."""
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+
+    def add(done: Column, span: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["start"].alias("start"), F.greatest(last["end"], span["end"]).alias("end"))
+        joined = F.concat(F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))), F.array(longer))
+        return F.when(last["end"] >= span["start"], joined).otherwise(F.concat(done, F.array(span)))
+
+    return F.aggregate(F.array_sort(spans), none, add)
+
+
 def _kept_columns(block: TextBlock, rows: pa.RecordBatch) -> dict:
     """Sizes and digest of every text without its repeated spans."""
     removed, runs, digests = [], [], []
@@ -252,8 +265,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     copies = stored(named.groupBy("text_id").agg(F.count("text_id").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1"))
     extra = named.select("doc_id", "text_id").join(copies, "text_id").where("doc_id > first_id").select("doc_id").distinct()
     distinct = lookup_join(named.where(F.octet_length("text") >= PASSAGE), stored(extra), "doc_id", "left_anti", limit=LOOKUP_ROWS)
-    spans = repeated_spans(distinct.select("text_id", "text")).groupBy("text_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    marks = stored(spans.join(copies.select("text_id", F.lit(True).alias("copied")), "text_id", "full"))
+    found = repeated_spans(distinct.select("text_id", "text")).join(copies.select("text_id"), "text_id", "left_anti")
+    spans = found.groupBy("text_id").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"), F.lit(False).alias("copied"))
+    marks = stored(spans.unionByName(copies.select("text_id", F.lit(True).alias("copied")), allowMissingColumns=True))
     marked = lookup_join(named, marks, "text_id").withColumn("copied", F.coalesce("copied", F.lit(False)))
     return map_texts(marked, _kept_columns, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 

@@ -6,18 +6,14 @@ arrived (``Trigger.AvailableNow``) and returns its stored output read back.
 Running a job again with the same folders continues where it stopped: each
 arrival is applied exactly once, and a run without new files adds nothing.
 
-Event-time jobs (daily arrivals, weekly calls, investor sessions) use a
-watermark on ``received_at`` and emit each window once, when it closes.
-Windows still open at the end of a bounded run are stored by ``core.drain``
-and replaced by later runs, so readers always see every record.
+No job relies on files arriving in order: a record that comes late, however
+late, corrects the days, weeks or sessions it belongs to.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -27,10 +23,6 @@ from fundmart.operators import marts, quality
 from fundmart.schemas import MONEY_SUM, NAV_FEED, TRANSACTION_FEED
 from fundmart.streaming import core
 
-# How far behind the latest arrival the event-time jobs wait before closing a
-# window. Records arrive in received_at order, so a small delay suffices;
-# it bounds the state the jobs keep.
-ARRIVAL_DELAY = "1 hour"
 LATE_AFTER_DAYS = 90
 
 
@@ -86,19 +78,39 @@ def late_records(
 
 def drop_resends(
     spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-    delay: str = "1 day", files_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each distinct delivered record once, dropping exact re-sends.
 
-    A re-send repeats every column, ``received_at`` included, so the seen-record
-    state is keyed on all nine columns and expires once the watermark on
-    ``received_at`` passes: state stays bounded by the records of the last
-    ``delay`` instead of growing with the whole feed.
+    A re-send repeats every column, ``received_at`` included. The output is
+    stored by UTC day of arrival and each micro-batch is compared with the
+    stored records of its own days, so a re-send is recognised however late
+    it comes and no state grows with the feed.
     """
-    t = _txn_stream(spark, landing_dir, files_per_batch).withWatermark("received_at", delay)
-    rows = t.dropDuplicates(list(TRANSACTION_FEED.names))
-    _append(rows, output_dir, checkpoint_dir)
-    return spark.read.schema(TRANSACTION_FEED).parquet(output_dir)
+    root = output_dir.rstrip("/")
+    stored_schema = T.StructType([
+        *TRANSACTION_FEED.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.IntegerType()),
+    ])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Records without a time of arrival share day 0.
+        new = batch.dropDuplicates().withColumn("day", F.coalesce(_arrival_day(), F.lit(0)))
+        if batch_id > 0:
+            days = [r["day"] for r in new.select("day").distinct().collect()]
+            stored = batch.sparkSession.read.schema(stored_schema).parquet(root)
+            seen = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).alias("seen")
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in TRANSACTION_FEED.names]
+            new = new.alias("new").join(seen, same, "left_anti")
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{root}/batch_id={batch_id}")
+
+    t = _txn_stream(spark, landing_dir, files_per_batch)
+    core.run_available(t.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir))
+    return core.read_batches(spark, output_dir, TRANSACTION_FEED)
+
+
+def _arrival_day() -> F.Column:
+    """UTC day of ``received_at``, in days since 1970-01-01."""
+    return F.unix_date(utc_date("received_at"))
 
 
 def validate_transactions(
@@ -243,20 +255,15 @@ def monthly_net_cash_flow(
 
 
 def _run_windowed(
-    spark: SparkSession, stream_rows: DataFrame, landing_dir: str, aggregate, target_dir: str,
-    checkpoint_dir: str, keys, schema: T.StructType, lookback: _dt.timedelta | None = None,
-    end_column: str = "window_end", tail=None,
+    spark: SparkSession, stream_rows: DataFrame, partial, aggregate, days: int, target_dir: str, checkpoint_dir: str,
+    schema: T.StructType, keys: list[str],
 ) -> DataFrame:
-    """Append closed windows; then store windows still open from the tail of the input."""
-    closed = f"{target_dir.rstrip('/')}/closed"
-    query = core.run_available(
-        aggregate(stream_rows).writeStream.format("parquet").outputMode("append")
-        .option("path", closed).option("checkpointLocation", checkpoint_dir)
+    """Keep the windows of ``core.window_batches`` current and return the latest row of each."""
+    core.run_available(
+        stream_rows.writeStream.foreachBatch(core.window_batches(target_dir, partial, aggregate, days))
+        .option("checkpointLocation", checkpoint_dir)
     )
-    batch = core.arrived(spark, landing_dir, TRANSACTION_FEED)
-    core.drain(spark, query, batch, aggregate, "received_at", target_dir, lookback=lookback, end_column=end_column,
-               tail=tail)
-    return core.windowed_rows(spark, target_dir, keys, schema)
+    return core.current_rows(spark, f"{target_dir.rstrip('/')}/windows", keys, schema)
 
 
 def daily_arrivals(
@@ -269,30 +276,31 @@ def daily_arrivals(
     then per day, so no per-day set of ids is ever held in one place.
     """
 
-    def aggregate(df: DataFrame) -> DataFrame:
-        per_id = df.groupBy(F.window("received_at", "1 day").alias("w"), "transaction_id").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum("amount").alias("amount"),
+    def partial(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(_arrival_day().alias("day"), "transaction_id").agg(
+            F.count(F.lit(1)).alias("records"), F.sum("amount").alias("amount"),
             F.count_if(F.col("source_file").contains("_restated")).alias("restated"),
         )
-        per_day = per_id.groupBy("w").agg(
-            F.sum("n").alias("records"), F.count(F.lit(1)).alias("distinct_ids"),
+
+    def aggregate(parts: DataFrame) -> DataFrame:
+        per_id = parts.groupBy("day", "transaction_id").agg(
+            F.sum("records").alias("records"), F.sum("amount").alias("amount"), F.sum("restated").alias("restated"),
+        )
+        return per_id.groupBy("day").agg(
+            F.sum("records").alias("records"), F.count(F.lit(1)).alias("distinct_ids"),
             F.sum("amount").cast(MONEY_SUM).alias("total_amount"), F.sum("restated").alias("restated"),
         )
-        return per_day.select(
-            F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.col("records").cast("bigint").alias("records"), "distinct_ids", "total_amount",
-            F.col("restated").cast("bigint").alias("restated"),
-        ).withColumn("window_end", F.col("window_end"))
 
-    rows = _txn_stream(spark, landing_dir, files_per_batch).withWatermark("received_at", ARRIVAL_DELAY)
     schema = T.StructType([
         T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
         T.StructField("records", T.LongType()), T.StructField("distinct_ids", T.LongType()),
         T.StructField("total_amount", MONEY_SUM), T.StructField("restated", T.LongType()),
     ])
-    return _run_windowed(spark, rows, landing_dir, aggregate, target_dir, checkpoint_dir, ["window_start"], schema,
-                         _dt.timedelta(days=2))
+    return _run_windowed(spark, _txn_stream(spark, landing_dir, files_per_batch), partial, aggregate, 1, target_dir,
+                         checkpoint_dir, schema, ["window_start"])
+
+
+CALL_WINDOW_DAYS = 7
 
 
 def fund_calls_weekly(
@@ -301,35 +309,35 @@ def fund_calls_weekly(
 ) -> DataFrame:
     """Capital called per fund in seven-day windows of arrival, advancing daily.
 
-    Distinct investors are counted by chaining: per fund, window and investor,
-    then per fund and window.
+    Calls are summed per fund, investor and day before they are copied into
+    the seven windows of their day. Distinct investors are counted by
+    chaining: per fund, window and investor, then per fund and window.
     """
 
-    def aggregate(df: DataFrame) -> DataFrame:
-        calls = df.where(F.col("fund_id").isNotNull() & (F.col("txn_type") == "capital_call"))
-        per_investor = calls.groupBy("fund_id", F.window("received_at", "7 days", "1 day").alias("w"), "investor_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"),
+    def partial(batch: DataFrame) -> DataFrame:
+        calls = batch.where(F.col("fund_id").isNotNull() & (F.col("txn_type") == "capital_call"))
+        return calls.groupBy("fund_id", "investor_id", _arrival_day().alias("day")).agg(
+            F.count(F.lit(1)).alias("calls"), F.sum("amount").alias("called"),
         )
-        per_window = per_investor.groupBy("fund_id", "w").agg(
-            F.sum("n").alias("calls"), F.sum("amount").cast(MONEY_SUM).alias("called"),
+
+    def aggregate(parts: DataFrame) -> DataFrame:
+        starts = F.explode(F.sequence(F.col("day") - (CALL_WINDOW_DAYS - 1), F.col("day"))).alias("day")
+        per_investor = parts.select("fund_id", "investor_id", "calls", "called", starts).groupBy(
+            "fund_id", "day", "investor_id").agg(F.sum("calls").alias("calls"), F.sum("called").alias("called"))
+        return per_investor.groupBy("fund_id", "day").agg(
+            F.sum("calls").alias("calls"), F.sum("called").cast(MONEY_SUM).alias("called"),
             F.count("investor_id").alias("investors"),
         )
-        return per_window.select(
-            "fund_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.col("calls").cast("bigint").alias("calls"), "called", F.col("investors").cast("bigint").alias("investors"),
-        )
 
-    rows = _txn_stream(spark, landing_dir, files_per_batch).withWatermark("received_at", ARRIVAL_DELAY)
     schema = T.StructType([
         T.StructField("fund_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()), T.StructField("calls", T.LongType()),
         T.StructField("called", MONEY_SUM), T.StructField("investors", T.LongType()),
     ])
-    return _run_windowed(spark, rows, landing_dir, aggregate, target_dir, checkpoint_dir, ["fund_id", "window_start"],
-                         schema, _dt.timedelta(days=8))
+    return _run_windowed(spark, _txn_stream(spark, landing_dir, files_per_batch), partial, aggregate, CALL_WINDOW_DAYS,
+                         target_dir, checkpoint_dir, schema, ["fund_id", "window_start"])
 
 
-SESSION_GAP = "1 hour"
 SESSION_GAP_MICROS = 3_600_000_000
 # Spark merges two records into one session when the later one arrives at or
 # before the earlier one's time plus the gap. A record exactly one gap later
@@ -337,50 +345,59 @@ SESSION_GAP_MICROS = 3_600_000_000
 # (the timestamp resolution) and the reported end adds that microsecond back.
 _WINDOW_GAP = f"{SESSION_GAP_MICROS - 1} microseconds"
 
+_SESSION = T.StructType([
+    T.StructField("investor_id", T.LongType()), T.StructField("session_start", T.TimestampType()),
+    T.StructField("session_end", T.TimestampType()), T.StructField("records", T.LongType()),
+    T.StructField("fund_ids", T.ArrayType(T.LongType())), T.StructField("total_amount", MONEY_SUM),
+])
+
 
 def investor_sessions(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, compact_every: int | None = COMPACT_EVERY,
 ) -> DataFrame:
     """Each investor's activity sessions: records less than an hour apart share a session.
 
-    A session window on ``received_at`` per investor; a session is emitted
-    once the watermark passes its end. Distinct funds are kept as a set per
-    open session, bounded by the number of funds.
+    Each micro-batch stores the sessions of its own records; readers join
+    those that lie less than an hour apart, so a late record extends or joins
+    sessions that looked closed. Every ``compact_every`` batches the sessions
+    are folded into a snapshot. Distinct funds are kept as a set per session,
+    bounded by the number of funds.
     """
 
-    def aggregate(df: DataFrame) -> DataFrame:
-        s = df.where(F.col("investor_id").isNotNull()).groupBy("investor_id", F.session_window("received_at", _WINDOW_GAP).alias("s")).agg(
-            F.count(F.lit(1)).alias("records"),
-            F.collect_set("fund_id").alias("_funds"),
+    def delta(batch: DataFrame) -> DataFrame:
+        session = F.session_window("received_at", _WINDOW_GAP).alias("s")
+        found = batch.where(F.col("investor_id").isNotNull()).groupBy("investor_id", session).agg(
+            F.count(F.lit(1)).alias("records"), F.collect_set("fund_id").alias("fund_ids"),
             F.sum("amount").cast(MONEY_SUM).alias("total_amount"),
         )
-        return s.select(
-            "investor_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
-            F.col("records").cast("bigint").alias("records"), F.size("_funds").cast("bigint").alias("funds"), "total_amount",
-        )
-
-    rows = _txn_stream(spark, landing_dir, files_per_batch).withWatermark("received_at", ARRIVAL_DELAY)
-    schema = T.StructType([
-        T.StructField("investor_id", T.LongType()), T.StructField("session_start", T.TimestampType()),
-        T.StructField("session_end", T.TimestampType()), T.StructField("records", T.LongType()),
-        T.StructField("funds", T.LongType()), T.StructField("total_amount", MONEY_SUM),
-    ])
-    return _run_windowed(spark, rows, landing_dir, aggregate, target_dir, checkpoint_dir,
-                         ["investor_id", "session_start"], schema, end_column="session_end", tail=_open_session_records)
+        end = F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")
+        return found.select("investor_id", F.col("s.start").alias("session_start"), end.alias("session_end"),
+                            "records", "fund_ids", "total_amount")
 
+    query = core.run_available(
+        _txn_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(core.upsert_batches(target_dir, delta))
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    core.maybe_compact(spark, query, target_dir, _SESSION, _join_sessions, compact_every)
+    return core.merged_upserts(spark, target_dir, _SESSION, _join_sessions).select(
+        "investor_id", "session_start", "session_end", "records", F.size("fund_ids").cast("bigint").alias("funds"),
+        "total_amount",
+    )
 
-def _open_session_records(rows: DataFrame, watermark: _dt.datetime) -> DataFrame:
-    """All records of investors whose latest session may still be open at ``watermark``.
 
-    A session is open while its last record plus the gap lies after the
-    watermark. Its earlier records can lie arbitrarily far back, so every
-    record of such an investor is kept (a semi-join on the investor id) and
-    sessionized again.
-    """
-    gap = F.expr(f"INTERVAL {SESSION_GAP}")
-    active = rows.where(F.col("received_at") + gap > F.lit(watermark)).select("investor_id").distinct()
-    return rows.join(active, "investor_id", "left_semi")
+def _join_sessions(sessions: DataFrame) -> DataFrame:
+    """Join an investor's sessions where one starts before the end of an earlier one."""
+    in_order = Window.partitionBy("investor_id").orderBy("session_start", "session_end")
+    earlier_end = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_new = F.coalesce(F.col("session_start") >= F.col("_earlier_end"), F.lit(True)).cast("int")
+    numbered = sessions.withColumn("_earlier_end", earlier_end).withColumn(
+        "_number", F.sum(is_new).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("investor_id", "_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("records").alias("records"), F.array_distinct(F.flatten(F.collect_list("fund_ids"))).alias("fund_ids"),
+        F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"),
+    ).drop("_number")
 
 
 # -- stateful alerts ---------------------------------------------------------------
@@ -466,5 +483,4 @@ def nav_alerts(
 __all__ = [
     "cash_flow", "late_records", "drop_resends", "validate_transactions", "current_transactions", "nav_upsert",
     "monthly_net_cash_flow", "daily_arrivals", "fund_calls_weekly", "investor_sessions", "nav_alerts",
-    "usable_nav", "lookup_join",
 ]

@@ -6,7 +6,7 @@ from fundmart.operators import marts
 from fundmart.schemas import FEEDS
 from fundmart.streaming import jobs
 
-from conftest import FUNDS, TXNS, day, ts
+from conftest import D, FUNDS, TXNS, day, ts
 
 
 def _land(spark, rows, landing):
@@ -124,3 +124,52 @@ def test_nav_alerts_flag_jumps_and_unusable_reports_across_runs(spark, new_dir):
         (1, mar, "unusable", feb, 1500.0),
         (2, jan, "unusable", None, None),
     ]
+
+
+def test_files_out_of_order_give_the_batch_result(spark, new_dir):
+    """Three files, newest records first and one per micro-batch, lose no record in any job."""
+    t = TXNS[0]
+    times = ["2022-01-01 00:10:00", "2022-01-01 00:50:00", "2022-01-01 01:30:00", "2022-01-03 08:00:00", "2022-01-12 23:59:59"]
+    rows = [(200 + i, 10, 1 + i % 2) + t[3:6] + (ts(x), "a_restated.csv" if i == 1 else "a.csv", None) for i, x in enumerate(times)]
+    no_fund = (300, 11, None, None, "capital_call", None, ts("2022-01-01 12:00:00"), "b.csv", None)
+    files = [[rows[4], rows[3]], [rows[2], rows[0], no_fund], [rows[1], rows[0], no_fund]]
+    base = new_dir("disorder")
+    for records in files:
+        spark.createDataFrame(records, FEEDS["transaction_feed"]).coalesce(1).write.mode("append").parquet(f"{base}/landing")
+
+    def run(job):
+        return job(spark, f"{base}/landing", f"{base}/{job.__name__}", f"{base}/{job.__name__}_ck", files_per_batch=1)
+
+    distinct = spark.createDataFrame([*rows, no_fund], FEEDS["transaction_feed"]).collect()
+    assert sorted(run(jobs.drop_resends).collect(), key=lambda r: r[0]) == distinct
+
+    daily = {r["window_start"]: tuple(r)[2:] for r in run(jobs.daily_arrivals).collect()}
+    assert daily == {
+        ts("2022-01-01 00:00:00"): (6, 4, D("4000.00"), 1),
+        ts("2022-01-03 00:00:00"): (1, 1, D("1000.00"), 0),
+        ts("2022-01-12 00:00:00"): (1, 1, D("1000.00"), 0),
+    }
+
+    weekly = {(r["fund_id"], r["window_start"]): (r["calls"], r["called"], r["investors"]) for r in run(jobs.fund_calls_weekly).collect()}
+    assert len(weekly) == 7 + 7 + 7 + 2  # fund 1: 1 and 12 January; fund 2: 1 and 3 January, five windows shared
+    assert weekly[(1, ts("2022-01-01 00:00:00"))] == (3, D("3000.00"), 1)
+    assert weekly[(2, ts("2022-01-01 00:00:00"))] == (2, D("2000.00"), 1)
+    assert weekly[(2, ts("2022-01-02 00:00:00"))] == (1, D("1000.00"), 1)
+
+    sessions = [tuple(r) for r in run(jobs.investor_sessions).where("investor_id = 10").orderBy("session_start").collect()]
+    # 00:50 arrives last and joins the sessions of 00:10 and 01:30.
+    assert sessions[0] == (10, ts("2022-01-01 00:10:00"), ts("2022-01-01 02:30:00"), 4, 2, D("4000.00"))
+    assert [s[3] for s in sessions] == [4, 1, 1]
+
+
+def test_a_half_written_snapshot_is_not_read(spark, new_dir):
+    from fundmart.streaming import core
+
+    base = new_dir("crash")
+    _land(spark, TXNS[:4], f"{base}/landing")
+    want = jobs.current_transactions(spark, f"{base}/landing", f"{base}/out", f"{base}/ck", compact_every=1).collect()
+    # Made up for the test: what a crash leaves of a later snapshot.
+    spark.createDataFrame(TXNS[:1], FEEDS["transaction_feed"]).write.parquet(f"{core.snapshot_dir(base + '/out')}/upto-9-lost")
+    got = jobs.current_transactions(spark, f"{base}/landing", f"{base}/out", f"{base}/ck", compact_every=1).collect()
+    assert core.latest_snapshot(spark, f"{base}/out") == 0
+    assert sorted(got) == sorted(want) and len(got) == 4

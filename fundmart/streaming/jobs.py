@@ -83,25 +83,27 @@ def drop_resends(
     """Append each distinct delivered record once, dropping exact re-sends.
 
     A re-send repeats every column, ``received_at`` included. The output is
-    stored by UTC day of arrival and each micro-batch is compared with the
-    stored records of its own days, so a re-send is recognised however late
+    stored by time of arrival and each micro-batch is compared with the
+    stored records of its own UTC days, so a re-send is recognised however late
     it comes and no state grows with the feed.
     """
     root = output_dir.rstrip("/")
     stored_schema = T.StructType([
-        *TRANSACTION_FEED.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.IntegerType()),
+        *TRANSACTION_FEED.fields, T.StructField("batch_id", T.LongType()), T.StructField("period", T.IntegerType()),
     ])
 
+    day = F.coalesce(_arrival_day(), F.lit(0))  # records without a time of arrival share day 0
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Records without a time of arrival share day 0.
-        new = batch.dropDuplicates().withColumn("day", F.coalesce(_arrival_day(), F.lit(0)))
+        new = batch.dropDuplicates()
         if batch_id > 0:
-            days = [r["day"] for r in new.select("day").distinct().collect()]
+            days = [r["day"] for r in batch.select(day.alias("day")).distinct().collect()]
             stored = batch.sparkSession.read.schema(stored_schema).parquet(root)
-            seen = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).alias("seen")
+            seen = stored.withColumn("day", day).where((F.col("batch_id") < batch_id) & core.in_days(days)).alias("seen")
             same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in TRANSACTION_FEED.names]
             new = new.alias("new").join(seen, same, "left_anti")
-        new.write.mode("overwrite").partitionBy("day").parquet(f"{root}/batch_id={batch_id}")
+        new.withColumn("period", core.period(day)).write.mode("overwrite").partitionBy("period").parquet(
+            f"{root}/batch_id={batch_id}")
 
     t = _txn_stream(spark, landing_dir, files_per_batch)
     core.run_available(t.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir))

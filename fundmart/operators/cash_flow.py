@@ -107,13 +107,16 @@ def investor_home_state(investors: DataFrame) -> DataFrame:
 
 
 def state_flows(fact: DataFrame, investors: DataFrame) -> DataFrame:
-    """Investors, transactions and net cash flow per investor home state."""
+    """Investors, transactions and net cash flow per investor home state.
+
+    Records are summed per investor before the lookup, so a very active investor is one row in the join.
+    """
     states = investor_home_state(investors).where(F.col("investor_id").isNotNull())
-    joined = lookup_join(fact, states, "investor_id", "left")
-    return joined.groupBy("state").agg(
-        F.count_distinct("investor_id").alias("investors"),
-        F.count(F.lit(1)).alias("transactions"),
-        F.sum("cash_flow").alias("net_cash_flow"),
+    per_investor = fact.groupBy("investor_id").agg(F.count(F.lit(1)).alias("transactions"), F.sum("cash_flow").alias("cash_flow"))
+    return lookup_join(per_investor, states, "investor_id", "left").groupBy("state").agg(
+        F.count("investor_id").alias("investors"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("cash_flow").cast("decimal(28,2)").alias("net_cash_flow"),
     )
 
 

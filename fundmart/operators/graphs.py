@@ -2,8 +2,8 @@
 co-investment components.
 
 The referral links form a functional graph (each investor has at most one
-referrer). Roots are found by pointer doubling, so a chain of length L needs
-only log2(L) join rounds. Co-investment groups are connected components of
+referrer). Roots and downlines are found by pointer doubling, so a chain of length L
+needs only log2(L) join rounds. Co-investment groups are connected components of
 the investor-fund graph. Every round cuts its lineage with ``checkpoint()`` into the session's shared
 checkpoint folder, so a lost executor recomputes one round, not the whole
 walk. Only round counters and convergence counts reach the driver.
@@ -135,13 +135,37 @@ def _cycle_scan(members: DataFrame, block: int) -> DataFrame:
     )
 
 
+def subtree_totals(nodes: DataFrame, forest: DataFrame) -> DataFrame:
+    """``size`` (itself included) and ``height`` of the subtree below every node.
+
+    ``forest`` links ``investor_id`` to ``parent`` and has no cycles. After round k
+    a node's totals cover its descendants fewer than 2^k links away, and ``above``
+    is its ancestor 2^k links up. Adding each node's totals to that ancestor doubles
+    the reach, so a chain of length L takes log2(L) rounds.
+    """
+    totals = nodes.select("investor_id", F.lit(1).cast("bigint").alias("size"), F.lit(0).alias("height"))
+    links = _cut(forest.select("investor_id", F.col("parent").alias("above")))
+    reach = 1
+    while not links.isEmpty():
+        below = links.join(totals, "investor_id").groupBy(F.col("above").alias("investor_id")).agg(
+            F.sum("size").alias("more"), (F.max("height") + reach).alias("deeper")
+        )
+        totals = _cut(totals.join(below, "investor_id", "left").select(
+            "investor_id",
+            (F.col("size") + F.coalesce("more", F.lit(0))).alias("size"),
+            F.greatest("height", "deeper").alias("height"),
+        ))
+        upper = links.select(F.col("investor_id").alias("above"), F.col("above").alias("next"))
+        links = _cut(links.join(upper, "above").select("investor_id", F.col("next").alias("above")))
+        reach *= 2
+    return totals
+
+
 def referral_downline(investors: DataFrame, cycle_block: int = 1 << 16) -> DataFrame:
     """Direct referrals, all descendants and the deepest shortest path per referrer.
 
     Cycle links are set aside, leaving a forest whose roots are chain roots or
-    cycle members. Subtree sizes and heights are summed bottom-up one depth
-    level per round (each round touches only that level's nodes). A cycle
-    member then reaches the rest of its cycle and every tree hanging off it;
+    cycle members, and ``subtree_totals`` sums it. A cycle member then reaches the rest of its cycle and every tree hanging off it;
     its farthest node follows from prefix and suffix maxima along the cycle,
     scanned in runs of ``cycle_block`` positions.
     """
@@ -157,38 +181,7 @@ def referral_downline(investors: DataFrame, cycle_block: int = 1 << 16) -> DataF
     cyc = roots.where(F.col("in_cycle") & (F.col("depth") == 0)).select("investor_id", F.col("root_investor_id").alias("cmin"))
     # Forest: drop the outgoing link of every cycle member.
     forest = edges.join(cyc.select("investor_id"), "investor_id", "left_anti")
-    level = roots.select("investor_id", "depth")
-    forest = forest.join(level, "investor_id")
-    max_depth = forest.agg(F.max("depth")).collect()[0][0] or 0
-
-    # acc(investor_id, size, height) for nodes whose subtree is complete.
-    schema = "investor_id bigint, size bigint, height int"
-    spark = investors.sparkSession
-    acc = spark.createDataFrame([], schema)
-    carry = spark.createDataFrame([], "investor_id bigint, csize bigint, cheight int")
-    parts = []
-    for depth in range(max_depth, 0, -1):
-        here = forest.where(F.col("depth") == depth).select("investor_id", "parent")
-        done = here.join(carry, "investor_id", "left").select(
-            "investor_id", "parent",
-            (1 + F.coalesce("csize", F.lit(0))).cast("bigint").alias("size"),
-            F.coalesce("cheight", F.lit(0)).cast("int").alias("height"),
-        )
-        done = _cut(done)
-        parts.append(done.select("investor_id", "size", "height"))
-        carry = done.groupBy(F.col("parent").alias("investor_id")).agg(
-            F.sum("size").cast("bigint").alias("csize"), F.max(F.col("height") + 1).cast("int").alias("cheight")
-        )
-        carry = _cut(carry)
-    # Depth-0 nodes: chain roots and cycle members.
-    top = roots.where(F.col("depth") == 0).select("investor_id").join(carry, "investor_id", "left").select(
-        "investor_id",
-        (1 + F.coalesce("csize", F.lit(0))).cast("bigint").alias("size"),
-        F.coalesce("cheight", F.lit(0)).cast("int").alias("height"),
-    )
-    for p in parts:
-        acc = acc.unionByName(p)
-    acc = acc.unionByName(top)
+    acc = subtree_totals(nodes.select("investor_id"), forest)
 
     tree = acc.join(cyc, "investor_id", "left_anti").select(
         "investor_id", (F.col("size") - 1).alias("downline"), F.col("height").alias("levels")

@@ -49,15 +49,18 @@ def validate_transactions(transactions: DataFrame, funds: DataFrame) -> DataFram
 
 
 def orphan_transactions(transactions: DataFrame, funds: DataFrame) -> DataFrame:
-    """Per fund id unknown to the fund master (and null): records, amount, arrival span."""
+    """Per fund id unknown to the fund master (and null): records, amount, arrival span.
+
+    Records are summed per fund before the lookup, so a fund with many of them is one row in the join.
+    """
     fund_ids = known_ids(funds, "fund_id", "fund_id")
-    t = lookup_join(transactions.select("fund_id", "amount", "received_at"), fund_ids, "fund_id", "left")
-    return t.where(F.col("_known").isNull()).groupBy("fund_id").agg(
+    per_fund = transactions.groupBy("fund_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("amount").alias("amount"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
     )
+    return lookup_join(per_fund, fund_ids, "fund_id", "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def reference_check(name: str, referring: DataFrame, column: str, target: DataFrame, target_column: str) -> DataFrame:

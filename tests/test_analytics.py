@@ -103,6 +103,16 @@ def test_referral_downline_matches_breadth_first_search(spark, links):
     assert got == _downline_brute(links)
 
 
+def test_referral_downline_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    n, cuts, cut = 5000, [], graphs._cut
+    monkeypatch.setattr(graphs, "_cut", lambda df: cuts.append(1) or cut(df))
+    links = [(i, i - 1 if i > 1 else None) for i in range(1, n + 1)]
+    got = {r["investor_id"]: (r["direct"], r["downline"], r["levels"])
+           for r in graphs.referral_downline(_investors(spark, links)).collect()}
+    assert got == {i: (1, n - i, n - i) for i in range(1, n)}
+    assert len(cuts) < 60
+
+
 def _long_cycle_links():
     # Investors 1..12 refer each other in one cycle; 13..20 hang off it in chains.
     links = [(i, i % 12 + 1) for i in range(1, 13)]

@@ -3,15 +3,14 @@
 1. Every document becomes a set of word shingles with a MinHash signature. Documents
    with equal sets are represented by the one with the smallest id.
 2. The forest orders the signatures in several ways, one per tree. Documents that share
-   a prefix of a tree's order form a region; a crowded region is split by longer and
-   longer prefixes until it is small enough to compare its members.
+   a prefix of a tree's order form a region.
 3. Inside a region, members whose signatures agree well enough are linked. The links'
    connected components are neighbourhoods: whatever is similar lies in the same one.
 4. The full sets of a neighbourhood's members are compared, each link is confirmed
    exactly, and the components of confirmed links are the groups.
 
-A large neighbourhood is cut into blocks and every pair of blocks compared in a task of
-its own, so no group has to fit into one task.
+A large region or neighbourhood is cut into blocks and every pair of blocks compared in
+a task of its own, so no group has to fit into one task.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundmart.functions.joins import lookup_join
@@ -34,7 +33,8 @@ PREFIX = 4
 PREFIXES = SIGNATURE // PREFIX
 TREES = 24
 """A pair at a similarity of 0.8 shares no prefix in any tree with a probability of 3 in a million."""
-REGION_MEMBERS = 1000
+REGION_MEMBERS = 10_000
+"""Members of a region, about 3 MB of signatures, from which it is cut into blocks."""
 MIN_ESTIMATE = 0.66
 """Four standard errors of the estimate below a similarity of 0.8."""
 PERCENT = 80
@@ -145,6 +145,11 @@ def _overlapping(lists: pa.ListArray) -> list[tuple[int, int]]:
     return _linked(len(lists), similar)
 
 
+def _pairs_of_blocks(block: str, blocks: str) -> Column:
+    """One row for each pair of blocks that ``block`` belongs to, itself included."""
+    return F.explode(F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda other: F.struct(F.least(block, other), F.greatest(block, other))))
+
+
 def forest_links(sets: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that connect all representatives with similar signatures.
 
@@ -153,27 +158,13 @@ def forest_links(sets: DataFrame) -> DataFrame:
     """
     trees = F.posexplode(F.slice("signature", 1, TREES)).alias("tree", "region")
     keyed = sets.select("rep", trees)
-    crowds = keyed.groupBy("tree", "region").agg(F.count("rep").alias("n")).where("n > 1")
-    members = keyed.join(crowds, ["tree", "region"]).join(sets.select("rep", "signature"), "rep")
-    members = stored(members.select("tree", "region", "n", "rep", "signature"))
-    links = []
-    for depth in range(1, PREFIXES):
-        small = members.where((F.col("n") > 1) & (F.col("n") <= REGION_MEMBERS))
-        groups = small.groupBy("tree", "region").agg(F.collect_list(F.struct("rep", "signature")).alias("members"))
-        links.append(_links_of_groups(groups, "signature", _agreeing))
-        crowded = members.where(F.col("n") > REGION_MEMBERS)
-        if crowded.isEmpty():
-            break
-        longer = F.xxhash64("region", F.get("signature", (F.col("tree") + depth) % PREFIXES))
-        split = crowded.select("tree", longer.alias("region"), "rep", "signature")
-        members = stored(split.join(split.groupBy("tree", "region").agg(F.count("rep").alias("n")), ["tree", "region"]))
-    else:
-        alike = members.groupBy("tree", "region").agg(F.min("rep").alias("a"))
-        links.append(members.join(alike, ["tree", "region"]).select("a", F.col("rep").alias("b")))
-    found = links[0]
-    for more in links[1:]:
-        found = found.union(more)
-    return found.distinct()
+    blocks = F.ceil(F.count("rep") / REGION_MEMBERS).cast("int").alias("blocks")
+    regions = keyed.groupBy("tree", "region").agg(F.count("rep").alias("n"), blocks).where("n > 1")
+    placed = keyed.join(regions, ["tree", "region"]).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
+    members = placed.join(sets.select("rep", "signature"), "rep")
+    groups = members.select("tree", "region", _pairs_of_blocks("block", "blocks").alias("pair"), F.struct("rep", "signature").alias("member"))
+    groups = groups.groupBy("tree", "region", "pair").agg(F.collect_list("member").alias("members"))
+    return _links_of_groups(groups, "signature", _agreeing).distinct()
 
 
 def confirmed_links(documents: DataFrame, neighbourhoods: DataFrame, shingle_words: int) -> DataFrame:
@@ -193,8 +184,7 @@ def confirmed_links(documents: DataFrame, neighbourhoods: DataFrame, shingle_wor
         return {"rep": rows.column("doc_id"), "shingles": lists, **{c: rows.column(c) for c in ("component", "blocks", "block")}}
 
     sets = map_texts(texts, columns, "rep long, shingles array<long>, component long, blocks int, block int")
-    pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(F.least("block", other), F.greatest("block", other))))
-    groups = sets.select("component", pair.alias("pair"), F.struct("rep", "shingles").alias("member"))
+    groups = sets.select("component", _pairs_of_blocks("block", "blocks").alias("pair"), F.struct("rep", "shingles").alias("member"))
     groups = groups.groupBy("component", "pair").agg(F.collect_list("member").alias("members"))
     return _links_of_groups(groups, "shingles", _overlapping)
 

@@ -4,7 +4,8 @@ Three patterns report assigned passwords and tokens, access key ids and long hex
 runs. Beyond them, a long unbroken string that follows a word like ``password`` or
 ``bearer`` is a candidate. It is reported when it adds many bytes to the compressed size
 of its surroundings, with a dictionary of common identifiers primed: names and words
-compress well, random keys do not.
+compress well, random keys do not. The parts of a dotted token and the lines of a key
+share the word before the first of them.
 
 A first look over whole blocks as byte arrays finds the texts that can hold a match;
 only those run through the patterns.
@@ -36,6 +37,10 @@ CONTEXT = re.compile(
 CONTEXT_CHARS = 40
 SURROUNDING_CHARS = 200
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+JOINT = re.compile(r"\.(?:[A-Za-z0-9+/_=-]{0,15}\.)*|\r?\n[ \t]*|(?:\\r)?\\")
+"""What separates parts of one secret: a dot, short parts included, or a line break, also a written-out one."""
+LAST_LINE = re.compile(r"(?:\r?\n[ \t]*|(?:\\r)?\\n)([A-Za-z0-9+/=]{1,15})(?=(?:\r?\n[ \t]*|(?:\\r)?\\n)-----END)")
+"""The end of a key, too short for a candidate."""
 MIN_NOVELTY = 0.6
 """Marginal compressed bytes per character from which a candidate is reported."""
 
@@ -76,12 +81,19 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text) if len(m[0]) >= 16]
-    known = sorted(found)
+    known, passed, known_end, joined = sorted(found), 0, 0, None
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start) and novelty(text, start, end) >= MIN_NOVELTY:
-            if not any(s < end and start < e for s, _, e in known):
-                found.append((start, 3, end))
+        if not CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start) and (joined is None or not JOINT.fullmatch(text, joined, start)):
+            continue
+        joined = end
+        while passed < len(known) and known[passed][0] < end:
+            known_end = max(known_end, known[passed][2])
+            passed += 1
+        if known_end <= start and novelty(text, start, end) >= MIN_NOVELTY:
+            found.append((start, 3, end))
+        if last := LAST_LINE.match(text, end):
+            found.append((last.start(1), 3, last.end(1)))
     return sorted(found)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,8 +25,20 @@ def _turn(role: str, field: str) -> Column:
     return F.struct(F.lit(role).alias("role"), F.col(field).cast("string").alias("text"))
 
 
-def _turns_of(messages: str, role: str, text: str) -> Column:
-    turn = lambda m: F.struct(m[role].cast("string").alias("role"), m[text].cast("string").alias("text"))
+ROLES = {
+    "system": ("system", "developer"),
+    "user": ("user", "human", "prompter"),
+    "assistant": ("assistant", "gpt", "chatgpt", "model", "bot", "ai"),
+}
+"""Names that other sources give to the roles, in any case."""
+
+
+def _role(name: Column) -> Column:
+    return F.coalesce(*[F.when(F.lower(name).isin(*names), role) for role, names in ROLES.items()], name)
+
+
+def _turns_of(messages: str, role: str, text: str, role_name: Callable[[Column], Column] = _role) -> Column:
+    turn = lambda m: F.struct(role_name(m[role].cast("string")).alias("role"), m[text].cast("string").alias("text"))
     return F.transform(messages, turn)
 
 
@@ -39,11 +51,14 @@ LAYOUTS = {
     ("prompt", "response", "system"): lambda: F.array(_turn("system", "system"), _turn("user", "prompt"), _turn("assistant", "response")),
     ("instruction", "output"): lambda: F.array(_turn("user", "instruction"), _turn("assistant", "output")),
     ("input", "instruction", "output"): lambda: F.array(_asked(), _turn("assistant", "output")),
-    ("messages[].role", "messages[].text"): lambda: _turns_of("messages", "role", "text"),
+    ("messages[].role", "messages[].text"): lambda: _turns_of("messages", "role", "text", lambda name: name),
     ("messages[].content", "messages[].role"): lambda: _turns_of("messages", "role", "content"),
     ("conversations[].from", "conversations[].value"): lambda: _turns_of("conversations", "from", "value"),
 }
-"""Field paths that a record fills, in sorted order, and how they become turns."""
+"""Field paths that a record fills, in sorted order, and how they become turns.
+
+The layout of ``messages_of`` keeps its role names, so that its rows read back exactly.
+"""
 
 
 def field_paths(name: str, kind: DataType) -> list[str]:
@@ -59,11 +74,13 @@ def canonical_turns(records: DataFrame, key: str) -> DataFrame:
     """``key``, ``fingerprint`` and ``turns`` of every record.
 
     Records of different layouts may share a table, each leaving the other layouts'
-    columns null. Columns that no layout uses are ignored. A record that fills no known
+    columns null. Columns and nested fields that no layout uses are ignored. A record that fills no known
     combination of fields has null turns.
     """
-    known = {re.split(r"[\[.]", path)[0] for paths in LAYOUTS for path in paths}
-    fields = {f.name: sorted(field_paths(f.name, f.dataType)) for f in records.schema.fields if f.name in known}
+    used = {path for paths in LAYOUTS for path in paths}
+    known = {re.split(r"[\[.]", path)[0] for path in used}
+    paths_of = lambda f: field_paths(f.name, f.dataType)
+    fields = {f.name: sorted(used.intersection(paths_of(f)) or paths_of(f)) for f in records.schema.fields if f.name in known}
     filled = [F.when(F.col(name).isNotNull(), F.lit(",".join(paths))) for name, paths in sorted(fields.items())]
     fingerprint = F.md5(F.concat_ws(",", *filled).cast("binary"))
     turns = F.lit(None).cast(TURN_TYPE)
@@ -121,26 +138,27 @@ def render(turns: list[dict]) -> tuple[str, list[list[int]]]:
     return "".join(parts), spans
 
 
-def parse(formatted: str) -> list[tuple[str, str]]:
-    """Role and text of every turn in a marked-up text."""
-    return [(unescape_role(m[1]), unescape(m[2])) for m in _TURN.finditer(formatted)]
+def parse(formatted: str | None) -> list[tuple[str, str]]:
+    """Role and text of every turn in a marked-up text; none for a null text."""
+    return [(unescape_role(m[1]), unescape(m[2])) for m in _TURN.finditer(formatted or "")]
 
 
 def format_chats(records: DataFrame, key: str) -> DataFrame:
-    """``key``, the marked-up text as ``formatted`` and its ``loss_spans`` for every record.
+    """``key``, the marked-up text as ``formatted``, its ``loss_spans`` and ``known_layout`` for every record.
 
     A null role or text counts as an empty one; a record without turns has an empty
-    text. Only turns of the role ``assistant`` are under the loss mask.
+    text. A record of unknown layout has a null text and ``known_layout`` false. Only turns of the role ``assistant`` are under the loss mask.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = [render(turns or []) for turns in batch.column("turns").to_pylist()]
+            turns = batch.column("turns")
+            done = [(None, []) if t is None else render(t) for t in turns.to_pylist()]
             spans = pa.array([s for _, s in done], pa.list_(pa.list_(pa.int64())))
-            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array([t for t, _ in done], pa.string()), spans], [key, "formatted", "loss_spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(key), pa.array([t for t, _ in done], pa.string()), spans, turns.is_valid()], [key, "formatted", "loss_spans", "known_layout"])
 
     kind = records.schema[key].dataType.simpleString()
-    return canonical_turns(records, key).mapInArrow(run, f"{key} {kind}, formatted string, loss_spans array<array<bigint>>")
+    return canonical_turns(records, key).mapInArrow(run, f"{key} {kind}, formatted string, loss_spans array<array<bigint>>, known_layout boolean")
 
 
 def chat_digests(chats: DataFrame, key: str) -> DataFrame:
@@ -158,7 +176,7 @@ def chat_digests(chats: DataFrame, key: str) -> DataFrame:
                 turns = parse(formatted)
                 learned = "".join(unescape(formatted[start:end]) for start, end in spans)
                 listed = "".join(f"{role}\n{text}\n" for role, text in turns)
-                rows.append((len(turns), digest(listed), len(learned), digest(learned), len(formatted)))
+                rows.append((len(turns), digest(listed), len(learned), digest(learned), len(formatted or "")))
             columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([], t) for t in (pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(key), *columns], [key, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 

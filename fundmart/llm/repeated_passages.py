@@ -263,8 +263,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """
     named = documents.select("doc_id", "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_id"))
     copies = stored(named.groupBy("text_id").agg(F.count("text_id").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1"))
-    extra = named.select("doc_id", "text_id").join(copies, "text_id").where("doc_id > first_id").select("doc_id").distinct()
-    distinct = lookup_join(named.where(F.octet_length("text") >= PASSAGE), stored(extra), "doc_id", "left_anti", limit=LOOKUP_ROWS)
+    extra = named.select("doc_id", "text_id").join(copies, "text_id").where("doc_id > first_id").select("doc_id", "text_id").distinct()
+    distinct = lookup_join(named.where(F.octet_length("text") >= PASSAGE), stored(extra), ["doc_id", "text_id"], "left_anti", limit=LOOKUP_ROWS)
     found = repeated_spans(distinct.select("text_id", "text")).join(copies.select("text_id"), "text_id", "left_anti")
     spans = found.groupBy("text_id").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans"), F.lit(False).alias("copied"))
     marks = stored(spans.unionByName(copies.select("text_id", F.lit(True).alias("copied")), allowMissingColumns=True))

@@ -11,12 +11,13 @@ calendar grid.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.functions.columns import is_month_start, month_start, usable_nav
+from fundmart.functions.columns import is_month_start, month_start, quarter_start, usable_nav
 from fundmart.functions.joins import lookup_join
 from fundmart.functions.text import strip_ws
 
@@ -126,8 +127,8 @@ def filled_series(current: DataFrame) -> DataFrame:
     )
 
 
-def anomalies(current: DataFrame) -> DataFrame:
-    """Unusable values and tenfold jumps from the previous usable value."""
+def _with_reason(current: DataFrame) -> DataFrame:
+    """First-of-month rows with why the value is implausible, or null, and the usable value before it."""
     v = F.col("nav_per_unit")
     rows = current.where(is_month_start("as_of_month")).select("fund_id", "as_of_month", "nav_per_unit")
     w = Window.partitionBy("fund_id").orderBy("as_of_month").rowsBetween(Window.unboundedPreceding, -1)
@@ -140,13 +141,32 @@ def anomalies(current: DataFrame) -> DataFrame:
         .when(v <= 0, "non_positive")
         .when(F.col("_prev").isNotNull() & ((ratio > 10) | (ratio < 0.1)), "jump")
     )
-    flagged = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return flagged.select(
+    return rows.withColumn("reason", reason)
+
+
+def anomalies(current: DataFrame) -> DataFrame:
+    """Unusable values and tenfold jumps from the previous usable value."""
+    return _with_reason(current).where(F.col("reason").isNotNull()).select(
         "fund_id", "as_of_month", "nav_per_unit", "reason",
         F.when(F.col("reason") == "jump", F.col("_prev")).alias("prev_nav_per_unit"),
     )
 
 
+def nav_at_quarter_ends(current: DataFrame, start: dt.date, last: dt.date) -> DataFrame:
+    """Each fund's latest plausible value at the end of every quarter from its first one on.
+
+    Values that ``anomalies`` lists are passed over. ``start`` and ``last`` are the first
+    days of the first and last quarter wanted; the first one takes all earlier months.
+    """
+    months = _with_reason(current).where(F.col("reason").isNull())
+    months = months.withColumn("quarter", F.greatest(quarter_start("as_of_month"), F.lit(start))).where(F.col("quarter") <= F.lit(last))
+    latest = months.groupBy("fund_id", "quarter").agg(F.max(F.struct("as_of_month", "nav_per_unit")).alias("_latest"))
+    following = F.lead("quarter").over(Window.partitionBy("fund_id").orderBy("quarter"))
+    until = F.coalesce(F.add_months(following, -3), F.lit(last))
+    steps = latest.select("fund_id", "quarter", until.alias("_until"), F.col("_latest.nav_per_unit").alias("nav_per_unit"))
+    return steps.select("fund_id", F.explode(F.sequence("quarter", "_until", F.expr("INTERVAL 3 MONTH"))).alias("quarter"), "nav_per_unit")
+
+
 def drawdown(current: DataFrame) -> DataFrame:
     """Deepest peak-to-trough fall of each fund's usable NAV series, and the fall now.
 

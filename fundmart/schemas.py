@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 MONEY = T.DecimalType(18, 2)
 MONEY_SUM = T.DecimalType(28, 2)
+UNITS = T.DecimalType(18, 4)
+UNITS_SUM = T.DecimalType(28, 4)
 
 FUND_FEED = T.StructType([
     T.StructField("fund_id", T.LongType()),
@@ -49,7 +51,24 @@ NAV_FEED = T.StructType([
     T.StructField("reported_at", T.TimestampType()),
 ])
 
-# Feed name -> declared schema.
+COMMITMENT_FEED = T.StructType([
+    T.StructField("commitment_id", T.LongType()),
+    T.StructField("investor_id", T.LongType()),
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("commitment_date", T.DateType()),
+    T.StructField("amount", MONEY),
+])
+
+UNIT_FEED = T.StructType([
+    T.StructField("unit_entry_id", T.LongType()),
+    T.StructField("transaction_id", T.LongType()),
+    T.StructField("investor_id", T.LongType()),
+    T.StructField("fund_id", T.LongType()),
+    T.StructField("effective_date", T.DateType()),
+    T.StructField("units", UNITS),
+])
+
+# Feed name -> declared schema, for the feeds that the warehouse loads.
 FEEDS = {
     "transaction_feed": TRANSACTION_FEED,
     "fund_feed": FUND_FEED,
@@ -57,6 +76,12 @@ FEEDS = {
     "nav_feed": NAV_FEED,
 }
 
+# Registers kept beside the warehouse: capital committed and units held, entry by entry.
+REGISTERS = {
+    "commitment_feed": COMMITMENT_FEED,
+    "unit_feed": UNIT_FEED,
+}
+
 # Raw warehouse table -> the feed it is loaded from.
 RAW_TABLES = {
     "raw_transactions": "transaction_feed",

@@ -1,7 +1,8 @@
-"""Reading the four raw feeds from a folder of Parquet files.
+"""Reading the raw feeds and registers from a folder of Parquet files.
 
 A feed folder holds ``<feed>.parquet`` for each of ``transaction_feed``,
-``fund_feed``, ``investor_feed`` and ``nav_feed``. Reads select the declared
+``fund_feed``, ``investor_feed`` and ``nav_feed``, and for the registers
+``commitment_feed`` and ``unit_feed`` where they are kept. Reads select the declared
 columns, so the Parquet scan prunes everything else.
 """
 
@@ -9,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.schemas import FEEDS
+from fundmart.schemas import FEEDS, REGISTERS
 
 
 def feed_path(feeds_dir: str, name: str) -> str:
@@ -23,7 +24,7 @@ def read_delivered(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """One feed as delivered, with the declared columns in declared order."""
-    schema = FEEDS[name]
+    schema = (FEEDS | REGISTERS)[name]
     df = spark.read.parquet(feed_path(feeds_dir, name))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -42,3 +43,11 @@ def investors(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 def navs(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return read_feed(spark, feeds_dir, "nav_feed")
+
+
+def commitments(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return read_feed(spark, feeds_dir, "commitment_feed")
+
+
+def units(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return read_feed(spark, feeds_dir, "unit_feed")

@@ -20,6 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fundmart.functions.columns import month_start, utc_date
 from fundmart.operators import marts, quality
+from fundmart.operators.versions import TRANSACTION_VERSION_ORDER, newest
 from fundmart.schemas import MONEY_SUM, NAV_FEED, TRANSACTION_FEED
 from fundmart.streaming import core
 
@@ -144,13 +145,6 @@ def validate_transactions(
 
 # -- upserted tables -------------------------------------------------------------
 
-# Tie-break order for restated transactions: the latest arrival wins, then the
-# greatest of these columns in turn (nulls lowest, text by code point).
-TRANSACTION_VERSION_ORDER = (
-    "received_at", "source_file", "amount", "txn_type", "txn_date", "fund_id", "investor_id", "memo",
-)
-
-
 # Batches written between two compactions of an upserted table.
 COMPACT_EVERY = 50
 
@@ -172,10 +166,10 @@ def current_transactions(
     schema = T.StructType([*TRANSACTION_FEED.fields, T.StructField("versions", T.LongType())])
 
     def delta(batch: DataFrame) -> DataFrame:
-        return _newest(batch, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
+        return newest(batch, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
 
     def merge(rows: DataFrame) -> DataFrame:
-        return _newest(rows, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.sum("versions"))
+        return newest(rows, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.sum("versions"))
 
     query = core.run_available(
         t.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir)
@@ -184,16 +178,6 @@ def current_transactions(
     return core.merged_upserts(spark, target_dir, schema, merge)
 
 
-def _newest(df: DataFrame, keys, order, columns, versions: F.Column) -> DataFrame:
-    """Per key: the row that is greatest by ``order`` then the other columns, with ``versions``."""
-    rest = [c for c in columns if c not in keys and c not in order]
-    best = F.max(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("_best")
-    agg = df.groupBy(*keys).agg(best, versions.cast("bigint").alias("versions"))
-    return agg.select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in columns if c not in keys], "versions").select(
-        *columns, "versions"
-    )
-
-
 def nav_upsert(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, compact_every: int | None = COMPACT_EVERY,
@@ -211,10 +195,10 @@ def nav_upsert(
     schema = T.StructType([*NAV_FEED.fields, T.StructField("versions", T.LongType())])
 
     def delta(batch: DataFrame) -> DataFrame:
-        return _newest(batch, keys, order, NAV_FEED.names, F.count(F.lit(1)))
+        return newest(batch, keys, order, NAV_FEED.names, F.count(F.lit(1)))
 
     def merge(rows: DataFrame) -> DataFrame:
-        return _newest(rows, keys, order, NAV_FEED.names, F.sum("versions"))
+        return newest(rows, keys, order, NAV_FEED.names, F.sum("versions"))
 
     query = core.run_available(
         nav.writeStream.foreachBatch(core.upsert_batches(target_dir, delta)).option("checkpointLocation", checkpoint_dir)

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-FEEDS = ("transaction_feed", "fund_feed", "investor_feed", "nav_feed")
+FEEDS = ("transaction_feed", "fund_feed", "investor_feed", "nav_feed", "commitment_feed", "unit_feed")
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -116,11 +116,11 @@ def test_return_attribution_hand_built(spark):
     # February weights: fund 1 100, fund 2 300, fund 3 100, fund 4 50; returns 0.1, -0.1, 0.1, 0.0.
     total = 550.0
     port = (100 * 0.1 + 300 * -0.1 + 100 * 0.1 + 50 * 0.0) / total
-    buyout = rows[(feb, "asset_class", "Buyout")]
+    buyout = rows[(feb, "asset_class", "buyout")]
     assert buyout.funds == 2 and math.isclose(buyout.weight, 400 / total)
     assert math.isclose(buyout.segment_return, (100 * 0.1 + 300 * -0.1) / 400)
     assert math.isclose(buyout.contribution, (100 * 0.1 + 300 * -0.1) / total)
-    assert math.isclose(rows[(feb, "asset_class", "Credit")].weight, 100 / total)
+    assert math.isclose(rows[(feb, "asset_class", "credit")].weight, 100 / total)
     assert rows[(feb, "asset_class", None)].funds == 1
     assert {k[2] for k in rows if k[:2] == (feb, "vintage_year")} == {"2020", "2021", None}
     assert rows[(feb, "vintage_year", "2021")].funds == 2
@@ -129,7 +129,7 @@ def test_return_attribution_hand_built(spark):
             assert math.isclose(r.portfolio_return, port)
     # March: every return is 0 and fund 1 now holds 1000.
     mar = _m(2021, 3)
-    assert math.isclose(rows[(mar, "asset_class", "Buyout")].weight, 1300 / 1450)
+    assert math.isclose(rows[(mar, "asset_class", "buyout")].weight, 1300 / 1450)
     assert all(r.portfolio_return == 0 for r in got if r.month == mar)
     # January has no earlier calls and no earlier month: no rows.
     assert {r.month for r in got} == {feb, mar}

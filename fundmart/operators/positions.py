@@ -19,6 +19,7 @@ from fundmart.operators.nav import nav_at_quarter_ends
 from fundmart.operators.series import running_series
 from fundmart.operators.versions import current_transactions
 from fundmart.schemas import CALENDAR_LAST_DAY, CALENDAR_START, INFLOW_TYPES, MONEY_SUM, UNITS_SUM
+from fundmart.session import shared_dir
 
 LAST_MONTH = CALENDAR_LAST_DAY.replace(day=1)
 LAST_QUARTER = dt.date(CALENDAR_LAST_DAY.year, (CALENDAR_LAST_DAY.month - 1) // 3 * 3 + 1, 1)
@@ -181,15 +182,17 @@ def pooled_horizon_returns(transactions: DataFrame, values: DataFrame, funds: Da
     pooled = held.select("fund_id", F.col("end.residual_value").alias("closing_value"), horizons).select(
         "fund_id", "closing_value", "h.*").where("opening_value IS NOT NULL AND closing_value IS NOT NULL")
     classes = funds.select("fund_id", F.lower(F.trim("asset_class")).alias("asset_class")).distinct()
-    pooled = pooled.join(classes, "fund_id")
+    shared_dir(funds.sparkSession)
+    pooled = pooled.join(classes, "fund_id").checkpoint()
 
     daily = current_transactions(transactions).where(f"{IS_CALL} OR {IS_PAID_BACK}").where(F.col("txn_date") <= ends).groupBy(
         "fund_id", F.col("txn_date").alias("day")).agg(
         F.sum(F.when(F.expr(IS_CALL), F.col("amount"))).alias("contributed"), F.sum(F.when(F.expr(IS_PAID_BACK), F.col("amount"))).alias("distributed"))
-    counted = lookup_join(daily, pooled.select("fund_id", "asset_class", "horizon", "start"), "fund_id", "inner", materialize=True)
-    counted = counted.where(F.col("start").isNull() | (F.col("day") > F.col("start")))
-
+    counted = lookup_join(daily, pooled.select("fund_id", "asset_class", "horizon", "start"), "fund_id", "inner")
     group = ["asset_class", "horizon"]
+    counted = counted.where(F.col("start").isNull() | (F.col("day") > F.col("start"))).groupBy(*group, "day").agg(
+        F.sum("contributed").alias("contributed"), F.sum("distributed").alias("distributed")).checkpoint()
+
     rows = pooled.select(*group, "start", "opening_value", "closing_value", F.lit(1).alias("funds")).unionByName(
         counted.select(*group, "day", "contributed", "distributed"), allowMissingColumns=True)
     sums = rows.groupBy(*group).agg(

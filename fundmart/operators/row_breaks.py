@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundmart.functions.joins import lookup_join
+from fundmart.session import shared_dir
 
 BUCKETS = 1 << 16
 
@@ -43,11 +44,12 @@ def row_breaks(expected: DataFrame, stored: DataFrame, key: str, buckets: int =
     errors costs one pass that shuffles no rows. ``key`` must be a column of both tables.
     """
     columns = expected.columns
-    differing = differing_buckets(expected, stored.select(*columns), key, buckets)
+    shared_dir(expected.sparkSession)
+    differing = differing_buckets(expected, stored.select(*columns), key, buckets).checkpoint()
 
     def suspects(rows: DataFrame, side: str) -> DataFrame:
         other = ({"expected_rows", "stored_rows"} - {side}).pop()
-        rows = lookup_join(rows.withColumn("bucket", _bucket(key, buckets)), differing, "bucket", "left_semi", limit=buckets, materialize=True)
+        rows = lookup_join(rows.withColumn("bucket", _bucket(key, buckets)), differing, "bucket", "left_semi", limit=buckets)
         return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(side)).withColumn(other, F.lit(0).cast("bigint"))
 
     both = suspects(expected, "expected_rows").unionByName(suspects(stored, "stored_rows"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundmart.operators import books, nav, positions, register_breaks
+from fundmart.operators import books, cash_forecast, nav, positions, register_breaks
 from fundmart.sources import feeds
 
 # One row per transaction id: the version that replaces all earlier ones.
@@ -173,3 +173,9 @@ SELECT * FROM e WHERE reason IS NOT NULL
 UNION ALL SELECT 'no_units', NULL, transaction_id, NULL, amount FROM cur
 WHERE txn_type = 'capital_call' AND transaction_id NOT IN (SELECT transaction_id FROM unit_feed WHERE transaction_id IS NOT NULL)
 """
+
+
+def fund_cash_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Capital calls and distributions that each fund can expect in the next four quarters."""
+    return cash_forecast.forecast(
+        feeds.transactions(spark, feeds_dir), feeds.commitments(spark, feeds_dir), feeds.funds(spark, feeds_dir))

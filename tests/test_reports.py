@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import pytest
 
-from fundmart.plans import analytics, cash_flow_reports, exports, feed_quality, nav_reports, warehouse_jobs
+from fundmart.plans import analytics, cash_flow_reports, exports, feed_quality, nav_reports, position_reports, warehouse_jobs
 
 from sql_compare import assert_same, connect
 
 
 def _pairs():
     out = []
-    for module in (cash_flow_reports, nav_reports, feed_quality, exports, warehouse_jobs):
+    for module in (cash_flow_reports, nav_reports, position_reports, feed_quality, exports, warehouse_jobs):
         for name in dir(module):
             if name.endswith("_SQL") and callable(getattr(module, name[:-4].lower(), None)):
                 out.append(pytest.param(module, name[:-4].lower(), name, id=name[:-4].lower()))

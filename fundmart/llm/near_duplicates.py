@@ -2,20 +2,25 @@
 
 1. Every document becomes a set of word shingles with a MinHash signature. Documents
    with equal sets are represented by the one with the smallest id.
-2. The forest orders the signatures in several ways, one per tree. Documents that share
-   a prefix of a tree's order form a region.
-3. Inside a region, members whose signatures agree well enough are linked. The links'
-   connected components are neighbourhoods: whatever is similar lies in the same one.
+2. The forest sorts the signatures in several orders, one per tree. Documents that share
+   the shortest prefix of an order form a region.
+3. Candidates are neighbours in a sorted region, which have the longest prefixes in common:
+   in a small region everyone, in a crowded one only those that agree to a greater depth,
+   and the region's smallest member. Candidates whose signatures agree well enough are
+   linked. The links' connected components are neighbourhoods.
 4. The full sets of a neighbourhood's members are compared, each link is confirmed
    exactly, and the components of confirmed links are the groups.
 
-A large region or neighbourhood is cut into blocks and every pair of blocks compared in
+Sorted orders are spread over all tasks, however large a region is, and cost grows with its
+size alone. A large neighbourhood is cut into blocks and every pair of blocks compared in
 a task of its own, so no group has to fit into one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +38,17 @@ PREFIX = 4
 PREFIXES = SIGNATURE // PREFIX
 TREES = 24
 """A pair at a similarity of 0.8 shares no prefix in any tree with a probability of 3 in a million."""
-REGION_MEMBERS = 10_000
-"""Members of a region, about 3 MB of signatures, from which it is cut into blocks."""
+NEIGHBOURS = 2_000
+"""How many members in a row of a sorted region are compared with each other."""
+OVERLAP = 64
+"""Members that one such run shares with the next, so that runs of the same region meet."""
 MIN_ESTIMATE = 0.66
 """Four standard errors of the estimate below a similarity of 0.8."""
 PERCENT = 80
 BLOCK_SHINGLES = 2_000_000
 LOOKUP_ROWS = 1_000_000
+LEAD_ROWS = 50_000
+"""Signatures of 256 bytes that may be sent to every executor."""
 
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -150,21 +159,70 @@ def _pairs_of_blocks(block: str, blocks: str) -> Column:
     return F.explode(F.transform(F.sequence(F.lit(0), F.col(blocks) - 1), lambda other: F.struct(F.least(block, other), F.greatest(block, other))))
 
 
+def _runs(regions: np.ndarray, last: bool, size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Runs of up to ``size`` rows with the same region.
+
+    Unless these rows are the ``last``, their last region may go on; an empty run then
+    tells from where on its rows are still needed.
+    """
+    changes = np.flatnonzero((regions[1:] != regions[:-1]).any(axis=1)) + 1
+    bounds = [0, *changes.tolist(), len(regions)]
+    for start, end in zip(bounds, bounds[1:]):
+        while end - start > size:
+            yield start, start + size
+            start += size - overlap
+        yield start, start if end == len(regions) and not last else end
+
+
+def _neighbour_links(size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between neighbours in rows that are sorted by tree and signature.
+
+    Rows pass through as they come; only a run of neighbours is held at a time. Rows on
+    both sides of a partition's border don't meet here, but in the orders of other trees.
+    """
+    regions, reps, lists = np.empty((0, 2), np.int64), np.empty(0, np.int64), pa.array([], pa.list_(pa.int64()))
+    ended = pa.RecordBatch.from_arrays([pa.array([], pa.int64())] * 3 + [lists], ["tree", "region", "rep", "signature"])
+    for batch in chain(batches, [ended]):
+        new = np.column_stack([batch.column(c).to_numpy() for c in ("tree", "region")])
+        regions, reps = np.concatenate((regions, new)), np.concatenate((reps, batch.column("rep").to_numpy()))
+        lists = pa.concat_arrays([lists, batch.column("signature").cast(lists.type)])
+        a, b, rest = [], [], 0
+        for start, end in _runs(regions, batch is ended, size, overlap) if len(regions) else ():
+            links = _agreeing(lists[start:end]) if end - start > 1 else []
+            a += [reps[start + i] for i, _ in links]
+            b += [reps[start + j] for _, j in links]
+            rest = start if start == end else end
+        regions, reps, lists = regions[rest:], reps[rest:], lists[rest:]
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _lead_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members and the smallest member of their region."""
+    for batch in batches:
+        own, lead = (batch.column(c).flatten().to_numpy().view(np.uint16).reshape(-1, SIGNATURE) for c in ("signature", "lead_signature"))
+        agree = pa.array(np.count_nonzero(own == lead, axis=1) >= MIN_ESTIMATE * SIGNATURE)
+        yield pa.RecordBatch.from_arrays([batch.column("rep").filter(agree), batch.column("lead").filter(agree)], ["a", "b"])
+
+
 def forest_links(sets: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` that connect all representatives with similar signatures.
+    """Links ``a``, ``b`` that connect representatives with similar signatures.
 
-    ``sets`` has ``rep`` and ``signature``. Tree ``t`` orders signatures by their 64-bit
-    prefixes from number ``t`` on, going round.
+    ``sets`` has ``rep`` and ``signature``. Tree ``t`` orders signatures from their 64-bit
+    prefix number ``t`` on, going round. Only members of regions with company are sorted.
     """
     trees = F.posexplode(F.slice("signature", 1, TREES)).alias("tree", "region")
     keyed = sets.select("rep", trees)
-    blocks = F.ceil(F.count("rep") / REGION_MEMBERS).cast("int").alias("blocks")
-    regions = keyed.groupBy("tree", "region").agg(F.count("rep").alias("n"), blocks).where("n > 1")
-    placed = keyed.join(regions, ["tree", "region"]).withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-    members = placed.join(sets.select("rep", "signature"), "rep")
-    groups = members.select("tree", "region", _pairs_of_blocks("block", "blocks").alias("pair"), F.struct("rep", "signature").alias("member"))
-    groups = groups.groupBy("tree", "region", "pair").agg(F.collect_list("member").alias("members"))
-    return _links_of_groups(groups, "signature", _agreeing).distinct()
+    regions = keyed.groupBy("tree", "region").agg(F.count("rep").alias("n"), F.min("rep").alias("lead")).where("n > 1")
+    members = stored(keyed.join(regions, ["tree", "region"]).join(sets.select("rep", "signature"), "rep"))
+    order = [F.col("tree"), F.concat(F.slice("signature", F.col("tree") + 1, F.lit(PREFIXES)), F.slice("signature", F.lit(1), F.col("tree")))]
+    ordered = members.repartitionByRange(*order).sortWithinPartitions(*order)
+    links = ordered.select(F.col("tree").cast("long"), "region", "rep", "signature").mapInArrow(
+        partial(_neighbour_links, NEIGHBOURS, OVERLAP), "a long, b long")
+
+    crowded = members.where((F.col("n") > NEIGHBOURS) & (F.col("rep") != F.col("lead")))
+    leads = crowded.select("lead").distinct().join(sets.select(F.col("rep").alias("lead"), F.col("signature").alias("lead_signature")), "lead")
+    pairs = lookup_join(crowded.select("rep", "lead", "signature"), leads, "lead", "inner", limit=LEAD_ROWS)
+    return links.unionByName(pairs.mapInArrow(_lead_links, "a long, b long")).distinct()
 
 
 def confirmed_links(documents: DataFrame, neighbourhoods: DataFrame, shingle_words: int) -> DataFrame:

@@ -85,6 +85,7 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         if not CONTEXT.search(text, max(0, start - CONTEXT_CHARS), start) and (joined is None or not JOINT.fullmatch(text, joined, start)):
+            joined = None
             continue
         joined = end
         while passed < len(known) and known[passed][0] < end:

@@ -4,9 +4,9 @@ With a declared schema the header must name the declared columns (in any
 case) and a malformed value fails the read. Without one, types are inferred:
 whole numbers become ``bigint`` (never a narrower integer, so a schema does
 not change as ids grow), ISO dates become ``date``, everything else stays
-text. Doubled quotes inside quoted fields are read as one quote, empty
-fields as null, and blanks inside fields are kept. Because null is an empty
-field, an empty text value also reads back as null.
+text as it stands in the file. Doubled quotes inside quoted fields are read as
+one quote, empty fields as null, a pair of quotes as an empty text, and blanks
+inside fields are kept.
 """
 
 from __future__ import annotations
@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Stands for an empty field while a file is read; no text holds this noncharacter.
+_EMPTY_FIELD = "\uffff"
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -32,17 +36,16 @@ def read_delimited(
     """
     reader = (
         spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-        .option("multiLine", multi_line).option("dateFormat", "yyyy-MM-dd")
+        .option("multiLine", multi_line).option("dateFormat", "yyyy-MM-dd").option("nullValue", _EMPTY_FIELD).option("emptyValue", "")
     )
     if schema is not None:
         df = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
         return df
-    df = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path)
-    return df.select(*[
-        F.col(f"`{f.name}`").cast("bigint").alias(f.name) if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
-        else F.col(f"`{f.name}`")
-        for f in df.schema.fields
-    ])
+    found = reader.option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path).schema
+    whole = (T.LongType, T.IntegerType, T.ShortType, T.ByteType)
+    kinds = [T.LongType() if isinstance(f.dataType, whole) else f.dataType if isinstance(f.dataType, T.DateType) else T.StringType() for f in found]
+    declared = T.StructType([T.StructField(f.name, kind) for f, kind in zip(found, kinds)])
+    return reader.option("inferSchema", False).schema(declared).csv(path)
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:

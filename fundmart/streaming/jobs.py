@@ -242,19 +242,27 @@ def monthly_net_cash_flow(
 
 def _run_windowed(
     spark: SparkSession, stream_rows: DataFrame, partial, aggregate, days: int, target_dir: str, checkpoint_dir: str,
-    schema: T.StructType, keys: list[str],
+    schema: T.StructType, keys: list[str], published_dir: str | None,
 ) -> DataFrame:
-    """Keep the windows of ``core.window_batches`` current and return the latest row of each."""
+    """Keep the windows of ``core.window_batches`` current and return the latest row of each.
+
+    With ``published_dir`` every window is also appended to that folder once it has closed,
+    and again as a numbered revision whenever a late record changes it.
+    """
     core.run_available(
         stream_rows.writeStream.foreachBatch(core.window_batches(target_dir, partial, aggregate, days))
         .option("checkpointLocation", checkpoint_dir)
     )
-    return core.current_rows(spark, f"{target_dir.rstrip('/')}/windows", keys, schema)
+    windows = f"{target_dir.rstrip('/')}/windows"
+    if published_dir:
+        marked = core.current_rows(spark, windows, keys, T.StructType([*schema.fields, T.StructField("closed", T.BooleanType())]))
+        core.publish_revisions(spark, marked.where("closed").drop("closed"), published_dir, keys)
+    return core.current_rows(spark, windows, keys, schema)
 
 
 def daily_arrivals(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, published_dir: str | None = None,
 ) -> DataFrame:
     """Records, distinct ids, amount and restatements per UTC day of arrival.
 
@@ -283,7 +291,7 @@ def daily_arrivals(
         T.StructField("total_amount", MONEY_SUM), T.StructField("restated", T.LongType()),
     ])
     return _run_windowed(spark, _txn_stream(spark, landing_dir, files_per_batch), partial, aggregate, 1, target_dir,
-                         checkpoint_dir, schema, ["window_start"])
+                         checkpoint_dir, schema, ["window_start"], published_dir)
 
 
 CALL_WINDOW_DAYS = 7
@@ -291,7 +299,7 @@ CALL_WINDOW_DAYS = 7
 
 def fund_calls_weekly(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int | None = None, published_dir: str | None = None,
 ) -> DataFrame:
     """Capital called per fund in seven-day windows of arrival, advancing daily.
 
@@ -321,7 +329,7 @@ def fund_calls_weekly(
         T.StructField("called", MONEY_SUM), T.StructField("investors", T.LongType()),
     ])
     return _run_windowed(spark, _txn_stream(spark, landing_dir, files_per_batch), partial, aggregate, CALL_WINDOW_DAYS,
-                         target_dir, checkpoint_dir, schema, ["fund_id", "window_start"])
+                         target_dir, checkpoint_dir, schema, ["fund_id", "window_start"], published_dir)
 
 
 SESSION_GAP_MICROS = 3_600_000_000
@@ -340,7 +348,7 @@ _SESSION = T.StructType([
 
 def investor_sessions(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
-    files_per_batch: int | None = None, compact_every: int | None = COMPACT_EVERY,
+    files_per_batch: int | None = None, compact_every: int | None = COMPACT_EVERY, published_dir: str | None = None,
 ) -> DataFrame:
     """Each investor's activity sessions: records less than an hour apart share a session.
 
@@ -348,7 +356,9 @@ def investor_sessions(
     those that lie less than an hour apart, so a late record extends or joins
     sessions that looked closed. Every ``compact_every`` batches the sessions
     are folded into a snapshot. Distinct funds are kept as a set per session,
-    bounded by the number of funds.
+    bounded by the number of funds. With ``published_dir`` every session is also
+    appended to that folder once a record has arrived after its end, and again as a
+    numbered revision when a late record changes it or joins it to another.
     """
 
     def delta(batch: DataFrame) -> DataFrame:
@@ -366,10 +376,15 @@ def investor_sessions(
         .option("checkpointLocation", checkpoint_dir)
     )
     core.maybe_compact(spark, query, target_dir, _SESSION, _join_sessions, compact_every)
-    return core.merged_upserts(spark, target_dir, _SESSION, _join_sessions).select(
+    sessions = core.merged_upserts(spark, target_dir, _SESSION, _join_sessions).select(
         "investor_id", "session_start", "session_end", "records", F.size("fund_ids").cast("bigint").alias("funds"),
         "total_amount",
     )
+    if published_dir:
+        latest = sessions.agg(F.max("session_end")).first()[0]
+        gap = F.expr(f"INTERVAL {SESSION_GAP_MICROS // 1_000_000} SECOND")
+        core.publish_revisions(spark, sessions.where(F.col("session_end") <= F.lit(latest) - gap), published_dir, ["investor_id", "session_start"])
+    return sessions
 
 
 def _join_sessions(sessions: DataFrame) -> DataFrame:

@@ -176,3 +176,33 @@ def test_errors_that_cancel_are_found_row_by_row(spark):
         (7, "a", D("7.00"), 2, 1), (20, "a", D("20.00"), 1, 0), (20, "a", D("21.00"), 0, 1), (21, None, D("21.00"), 1, 0), (21, None, D("20.00"), 0, 1)}
     same = spark.createDataFrame(right, schema)
     assert row_breaks(same, same.orderBy(F.desc("id")), "id").count() == 0
+
+
+def test_fund_changes_rewrite_only_their_own_rows(spark, new_dir):
+    from conftest import FUNDS, TXNS
+    from fundmart.operators import marts
+    from fundmart.plans.fund_changes import BASE, CHANGES, apply_fund_changes, store_fact
+    from fundmart.plans.warehouse import Warehouse
+    from fundmart.schemas import FUND_FEED
+
+    wh = Warehouse(spark, "changes_" + new_dir("w").rsplit("-", 1)[1], new_dir("warehouse"))
+    txns = spark.createDataFrame(TXNS, TRANSACTION_FEED)
+    wh.replace_table(txns, "raw_transactions")
+    wh.replace_table(marts.dim_fund(spark.createDataFrame(FUNDS, FUND_FEED)), "dim_fund")
+    store_fact(wh)
+    base = wh.superseded_versions(BASE), sorted(map(str, wh.table(BASE).collect()))
+    renamed = (1, "Alpha Renamed", *FUNDS[0][2:])
+    steps = [
+        ([renamed, *FUNDS[1:]], set()),                                # a name alone changes no fact row
+        ([renamed, renamed, FUNDS[2]], {1, 2}),                        # fund 1 doubled, fund 2 removed
+        ([FUNDS[0], FUNDS[2], (99, "New", *FUNDS[0][2:])], {1, 2, 99}),  # fund 99 gains its orphan
+    ]
+    for feed, touched in steps:
+        funds = spark.createDataFrame(feed, FUND_FEED)
+        for _ in range(2):  # repeating a change changes nothing
+            got = apply_fund_changes(wh, funds)
+            assert sorted(map(str, got.collect())) == sorted(map(str, marts.cash_flow_from_funds(txns, funds).collect()))
+        assert {r.fund_id for r in wh.table(CHANGES).select("fund_id").distinct().collect()} == touched
+        assert (wh.superseded_versions(BASE), sorted(map(str, wh.table(BASE).collect()))) == base
+    logged = [(r.source.split()[-1], r.rows) for r in wh.load_log().where("table_name = 'fct_cash_flow'").orderBy("loaded_at", "rows").collect()]
+    assert len(logged) == 4 and ("added", 2 * sum(t[2] == 1 for t in TXNS) + sum(t[2] == 2 for t in TXNS)) in logged

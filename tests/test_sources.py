@@ -29,10 +29,13 @@ def test_round_trip_keeps_values_blanks_quotes_and_nulls(spark, new_dir):
     assert sorted(back.collect()) == sorted(src.collect())
 
 
-def test_empty_text_reads_back_as_null(spark, new_dir):
+def test_empty_texts_line_breaks_and_figures_come_back_as_written(spark, new_dir):
     path = new_dir("csv")
-    write_delimited(spark.createDataFrame([(1, ""), (2, None)], "n bigint, s string"), path)
-    assert sorted(tuple(r) for r in read_delimited(spark, path).collect()) == [(1, None), (2, None)]
+    rows = [(1, "", "1.50", "true"), (2, None, "2.00", "false"), (3, "a\nb, \"c\"", None, None)]
+    write_delimited(spark.createDataFrame(rows, "n bigint, s string, price string, open string"), path)
+    back = read_delimited(spark, path, multi_line=True)
+    assert dict(back.dtypes) == {"n": "bigint", "s": "string", "price": "string", "open": "string"}
+    assert sorted(tuple(r) for r in back.collect()) == rows
 
 
 def test_declared_schema_and_header_only_file(spark, new_dir):

@@ -173,3 +173,27 @@ def test_a_half_written_snapshot_is_not_read(spark, new_dir):
     got = jobs.current_transactions(spark, f"{base}/landing", f"{base}/out", f"{base}/ck", compact_every=1).collect()
     assert core.latest_snapshot(spark, f"{base}/out") == 0
     assert sorted(got) == sorted(want) and len(got) == 4
+
+
+def test_closed_days_are_published_once_and_late_records_revise_them(spark, new_dir):
+    # Made-up records for the test.
+    base = new_dir("published")
+
+    def deliver(*records):
+        rows = [(n, 1, 1, None, "fee", D(a), ts(at), "f.csv", None) for n, a, at in records]
+        _land(spark, rows, f"{base}/landing")
+
+    def run():
+        for job, out in ((jobs.daily_arrivals, "daily"), (jobs.investor_sessions, "sessions")):
+            job(spark, f"{base}/landing", f"{base}/{out}", f"{base}/{out}_ck", published_dir=f"{base}/{out}_done")
+        daily = {(r.window_start.day, r.revision): r.records for r in spark.read.parquet(f"{base}/daily_done").collect()}
+        sessions = {(r.session_start.hour, r.revision): r.records for r in spark.read.parquet(f"{base}/sessions_done").collect()}
+        return daily, sessions
+
+    deliver((1, "1.00", "2022-01-01 09:00:00"), (2, "1.00", "2022-01-01 11:00:00"))
+    assert run() == ({}, {(9, 1): 1})
+    deliver((3, "1.00", "2022-01-03 05:00:00"))
+    expected = {(1, 1): 2}, {(9, 1): 1, (11, 1): 1}
+    assert run() == expected and run() == expected
+    deliver((4, "1.00", "2022-01-01 10:30:00"))  # late: a third record for the first day, in the session of 11:00
+    assert run() == ({(1, 1): 2, (1, 2): 3}, {(9, 1): 1, (11, 1): 1, (11, 2): None, (10, 1): 2})

@@ -149,7 +149,10 @@ def train_classifier(documents: DataFrame, ratings: DataFrame, limit: int = RATE
         return None
     lists = rated["features"].combine_chunks()
     row = np.repeat(np.arange(len(grades)), lists.value_lengths().to_numpy())
-    return fit_ordinal(row, lists.flatten().to_numpy(), rated["values"].combine_chunks().flatten().to_numpy(), grades)
+    model = fit_ordinal(row, lists.flatten().to_numpy(), rated["values"].combine_chunks().flatten().to_numpy(), grades)
+    del rated, lists, row
+    pa.default_memory_pool().release_unused()  # the driver goes on to plan other jobs
+    return model
 
 
 def grade_documents(documents: DataFrame, model: OrdinalModel | None) -> DataFrame:

@@ -6,7 +6,8 @@ agree for a whole passage are found without comparing each with all others:
 1. Each passage has an anchor: the 50-byte string in it with the smallest hash. Equal
    passages have equal anchors at the same place, and neighbouring passages mostly share
    one, so only one row per anchor leaves the scan. Anchors that occur once are dropped.
-2. What surrounds a repeated anchor is sent to the task of that anchor. There prefix
+2. The places of repeated anchors are joined back to their texts, and what surrounds each
+   is sent to the task of that anchor. There prefix
    polynomial hashes give the hash of any suffix's first ``PASSAGE`` bytes in constant
    time. The suffixes are sorted by it, equal neighbours are repeats.
 3. Where repeats meet in the sorted order, binary search over prefix hashes extends them
@@ -28,21 +29,22 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundmart.functions.joins import fits_broadcast, lookup_join
+from fundmart.functions.joins import lookup_join
 from fundmart.llm.corpus import map_texts, read_corpus, stored
-from fundmart.llm.textblocks import ByteBlock, TextBlock
+from fundmart.llm.textblocks import LONG_BYTES, ByteBlock, TextBlock
 
 PASSAGE = 200
 ANCHOR = 50
-KNOWN_ANCHORS = 8_000_000
-"""Repeated anchors are sent to the scanning tasks up to this many (64 MB), else joined by a shuffle."""
+PLACE_BITS = np.uint64(LONG_BYTES.bit_length())
+"""Low bits of a ranked hash that hold the place in the block; the same in all blocks, so equal passages rank alike."""
 CROWDED = 20_000
 """Occurrences from which an anchor's passages are counted by Spark instead of in one task."""
 GROUP_BYTES = 1 << 20
+CUT_ROWS = 10_000
 LOOKUP_ROWS = 1_000_000
 
 
-def anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
+def anchors(block: ByteBlock) -> tuple[np.ndarray, ...]:
     """Hash, row, place, first and last passage start of every anchor in a block."""
     lengths = block.ends - block.starts
     count = np.maximum(lengths - PASSAGE + 1, 0)
@@ -52,7 +54,7 @@ def anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
     grams = block.rolling(ANCHOR)
     grams ^= grams >> np.uint64(32)
     grams *= np.uint64(0x9FB21C651E98DF25)
-    places = np.uint64((1 << len(grams).bit_length()) - 1)
+    places = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     least = (grams & ~places) | np.arange(len(grams), dtype=np.uint64)
     span, wanted = 1, PASSAGE - ANCHOR + 1
     while 2 * span <= wanted:
@@ -69,22 +71,30 @@ def anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
     return grams[anchor[first]], rows[first], anchor[first], starts[first], starts[last]
 
 
-def _surroundings(texts: DataFrame, known: np.ndarray | None) -> DataFrame:
-    """One row per anchor, of ``known`` ones only if given, with the bytes of all its passages."""
+def _surroundings(texts: DataFrame, repeated: DataFrame) -> DataFrame:
+    """One row per place of a ``repeated`` anchor, with the bytes of all its passages."""
 
-    def columns(block: TextBlock, rows: pa.RecordBatch) -> dict:
+    def placed(block: ByteBlock, rows: pa.RecordBatch) -> dict:
         grams, row, place, first, last = anchors(block)
-        if known is not None:
-            near = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-            kept = known[near] == grams
-            grams, row, place, first, last = grams[kept], row[kept], place[kept], first[kept], last[kept]
-        raw = block.data.tobytes()
+        shift = block.offset - block.starts[row]
         return {
-            "anchor": grams.view(np.int64), "text_id": rows.column("text_id").take(pa.array(row)), "first": first - block.starts[row], "place": place - block.starts[row],
-            "bytes": pa.array([raw[a:b] for a, b in zip(first.tolist(), (last + PASSAGE).tolist())], pa.binary()),
+            "anchor": grams.view(np.int64), "text_id": rows.column("text_id").take(pa.array(row)),
+            "first": first + shift, "place": place + shift, "size": last - first + PASSAGE,
         }
 
-    return map_texts(texts, columns, "anchor long, text_id string, first long, place long, bytes binary")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                raw, places = memoryview(batch["text"][i].as_buffer()), batch["places"][i].values
+                for begin in range(0, len(places), CUT_ROWS):
+                    anchor, first, place, size = places[begin : begin + CUT_ROWS].flatten()
+                    spans = [raw[a : a + n].tobytes() for a, n in zip(first.to_pylist(), size.to_pylist())]
+                    ids = pa.repeat(batch["text_id"][i], len(spans))
+                    yield pa.RecordBatch.from_arrays([anchor, ids, first, place, pa.array(spans, pa.binary())], ["anchor", "text_id", "first", "place", "bytes"])
+
+    found = map_texts(texts, placed, "anchor long, text_id string, first long, place long, size long", overlap=PASSAGE - 1)
+    wanted = found.join(repeated.select("anchor"), "anchor", "left_semi").groupBy("text_id").agg(F.collect_list(F.struct("anchor", "first", "place", "size")).alias("places"))
+    return texts.join(wanted, "text_id").mapInArrow(cut, "anchor long, text_id string, first long, place long, bytes binary")
 
 
 def _common(block: ByteBlock, a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
@@ -128,10 +138,12 @@ def repeated_starts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 
 def _spans(groups: DataFrame) -> DataFrame:
-    """``text_id``, ``start`` and ``end`` of the repeated stretches around anchors that meet in a partition."""
+    """``text_id``, ``start`` and ``end`` of the repeated stretches around each anchor.
+
+    The rows come in the order of their anchors, and a task holds those of a few at a time.
+    """
 
-    def spans(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(parts)
+    def spans(table: pa.Table) -> Iterator[pa.RecordBatch]:
         anchor = table["anchor"].to_numpy()
         lengths = pc.binary_length(table["bytes"]).to_numpy().astype(np.int64)
         order = np.argsort(anchor, kind="stable")
@@ -156,10 +168,18 @@ def _spans(groups: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([ids, pa.array(found[head] + offset), pa.array(found[tail] + offset + PASSAGE)], ["text_id", "start", "end"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [b for b in batches if b.num_rows]:
-            yield from spans(parts)
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            held = rows if held is None else pa.concat_tables([held, rows])
+            open_ = pc.index(held["anchor"], held["anchor"][-1]).as_py() if held.num_rows else 0
+            if open_ and held.nbytes > GROUP_BYTES:
+                yield from spans(held.slice(0, open_))
+                held = held.slice(open_)
+        if held is not None and held.num_rows:
+            yield from spans(held)
 
-    return groups.mapInArrow(run, "text_id string, start long, end long")
+    return groups.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "text_id string, start long, end long")
 
 
 def _crowded_spans(rows: DataFrame) -> DataFrame:
@@ -199,23 +219,18 @@ def _crowded_spans(rows: DataFrame) -> DataFrame:
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """``text_id``, ``start`` and ``end`` in bytes of repeated stretches in distinct ``texts``; they may overlap."""
 
-    def columns(block: TextBlock, rows: pa.RecordBatch) -> dict:
+    def columns(block: ByteBlock, rows: pa.RecordBatch) -> dict:
         return {"anchor": anchors(block)[0].view(np.int64)}
 
-    counted = map_texts(texts, columns, "anchor long").groupBy("anchor").agg(F.count("anchor").alias("n")).where("n > 1")
+    counted = map_texts(texts, columns, "anchor long", overlap=PASSAGE - 1).groupBy("anchor").agg(F.count("anchor").alias("n")).where("n > 1")
     repeated = stored(counted)
-    known = None
-    if fits_broadcast(repeated, KNOWN_ANCHORS):
-        known = np.append(np.sort(repeated.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64)), np.uint64(2**64 - 1))
-    rows = _surroundings(texts, known)
-    if known is None:
-        rows = rows.join(repeated.select("anchor"), "anchor", "left_semi")
+    rows = _surroundings(texts, repeated)
     crowded = repeated.where(F.col("n") > CROWDED).select("anchor")
     if crowded.isEmpty():
-        return _spans(rows.repartition("anchor"))
+        return _spans(rows)
     rows = stored(rows)
     calm = lookup_join(rows, crowded, "anchor", "left_anti")
-    return _spans(calm.repartition("anchor")).union(_crowded_spans(lookup_join(rows, crowded, "anchor", "left_semi")))
+    return _spans(calm).union(_crowded_spans(lookup_join(rows, crowded, "anchor", "left_semi")))
 
 
 def _merged(spans: Column) -> Column:

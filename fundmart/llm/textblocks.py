@@ -18,6 +18,9 @@ import pyarrow.compute as pc
 BLOCK_BYTES = 1 << 20
 """Texts are handled in blocks of about this size; a longer text forms its own block."""
 
+LONG_BYTES = 1 << 21
+"""In blocks beyond this size, which hold one very long text, hashes are made stretch by stretch."""
+
 ROW_BITS = 14
 """A block has fewer than ``2 ** ROW_BITS`` texts, so a row fits above a 50-bit hash."""
 
@@ -42,6 +45,12 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def _powers_at(base: int, exponents: np.ndarray) -> np.ndarray:
+    """``base ** e`` modulo 2**64 for each exponent, from two short tables."""
+    steps = int(exponents.max(initial=0)) // BLOCK_BYTES + 1
+    return _powers(base, BLOCK_BYTES)[exponents % BLOCK_BYTES] * _powers(pow(base, BLOCK_BYTES, 2**64), steps)[exponents // BLOCK_BYTES]
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """Spread the entropy of each 64-bit hash over all of its bits."""
     h = hashes ^ (hashes >> np.uint64(32))
@@ -54,8 +63,10 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 class ByteBlock:
     """Byte strings laid end to end in ``data``, each from its start to its end."""
 
-    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, offset: int = 0):
         self.data, self.starts, self.ends, self.rows = data, starts, ends, len(starts)
+        self.offset = offset
+        """Where the block begins in its text, if it is a piece of one."""
         self._prefix: dict[bool, np.ndarray] = {}
 
     def _hashed(self, lower: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -89,6 +100,38 @@ class TextBlock(ByteBlock):
         bounds = np.frombuffer(offsets, dtype=np.int64)[ended.offset : ended.offset + len(ended) + 1]
         super().__init__(np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0] - 1)
 
+    def _prefix_at(self, points: np.ndarray, lower: bool) -> np.ndarray:
+        """Prefix hashes at ascending byte positions, without keeping those in between."""
+        values, steps = _LOWER_VALUES if lower else _BYTE_VALUES, _powers(_BASE, BLOCK_BYTES)
+        out, total, done = np.zeros(len(points), np.uint64), np.zeros(1, np.uint64), 0
+        for begin in range(0, len(self.data), BLOCK_BYTES):
+            part = self.data[begin : begin + BLOCK_BYTES]
+            terms = values[part] * steps[: len(part)] * np.uint64(pow(_BASE, begin, 2**64))
+            sums = np.concatenate((total, total + np.cumsum(terms, dtype=np.uint64)))
+            until = int(np.searchsorted(points, begin + len(part), side="right"))
+            out[done:until] = sums[points[done:until] - begin]
+            total, done = sums[-1:], until
+        return out
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool = False) -> np.ndarray:
+        """64-bit hashes of byte spans whose starts and ends ascend, such as words or lines."""
+        if len(self.data) <= LONG_BYTES:
+            return super().hashes(starts, ends, lower)
+        return (self._prefix_at(ends, lower) - self._prefix_at(starts, lower)) * _powers_at(pow(_BASE, -1, 2**64), starts)
+
+    def pieces(self, overlap: int) -> Iterator[ByteBlock]:
+        """The block itself, or pieces of its one very long text.
+
+        Each piece repeats the first ``overlap`` bytes of the next, so every string of
+        ``overlap + 1`` bytes lies whole in exactly one piece.
+        """
+        if len(self.data) <= LONG_BYTES:
+            yield self
+            return
+        for begin in range(0, max(int(self.ends[0]) - overlap, 1), BLOCK_BYTES):
+            data = self.data[begin : min(begin + BLOCK_BYTES + overlap, int(self.ends[0]))]
+            yield ByteBlock(data, np.zeros(1, np.int64), np.array([len(data)]), begin)
+
     def counts(self, selected: np.ndarray) -> np.ndarray:
         """How many of the bytes marked in ``selected`` each text has."""
         running = np.concatenate(([0], np.cumsum(selected, dtype=np.int64)))

@@ -7,6 +7,7 @@ item near a window. The weighted shingles of window and item then decide exactly
 
 A window can only be similar to an item if nearly all of its shingles occur in the
 benchmark, so windows without them are passed over before any fingerprint is made.
+An item too short for a shingle is searched for as an exact run of words.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ DROPPED_BROADCAST_ROWS = 1_000_000
 _BLOCK_ENDS = [64 * (k + 1) // (RADIUS + 1) for k in range(RADIUS + 1)]
 
 
-def text_shingles(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles of lower-cased alphanumeric words, with their row and first word."""
+def text_words(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every lower-cased alphanumeric word."""
     starts, ends = block.words(NOT_ALPHANUMERIC)
-    return shingles(block.hashes(starts, ends, lower=True), block.row_of(starts), block.rows, SHINGLE_WORDS)
+    return block.hashes(starts, ends, lower=True), block.row_of(starts)
 
 
 def fingerprints(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -62,7 +63,18 @@ class ItemIndex:
 
     def __init__(self, ids: np.ndarray, texts: pa.Array):
         block = TextBlock(texts)
-        self.hashes, rows, _ = text_shingles(block)
+        words, word_rows = text_words(block)
+        n_words = np.bincount(word_rows, minlength=block.rows)
+        self.short = []
+        """Length in words, hash in ascending order and id of the items shorter than a shingle."""
+        for size in range(1, SHINGLE_WORDS):
+            runs, run_rows, _ = shingles(words, word_rows, block.rows, size)
+            whole = n_words[run_rows] == size
+            order = np.argsort(runs[whole], kind="stable")
+            if len(order):
+                self.short.append((size, runs[whole][order], ids[run_rows[whole][order]]))
+        long_enough = n_words[word_rows] >= SHINGLE_WORDS
+        self.hashes, rows, _ = shingles(words[long_enough], word_rows[long_enough], block.rows, SHINGLE_WORDS)
         counts = np.bincount(rows, minlength=block.rows)
         ends = np.cumsum(counts)
         filled = counts > 0
@@ -112,11 +124,25 @@ class ItemIndex:
         found = np.unique(np.concatenate(pairs))
         return found // max(len(self.ids), 1), found % max(len(self.ids), 1)
 
+    def exact_runs(self, words: np.ndarray, word_rows: np.ndarray, n_rows: int) -> list[tuple[int, int, int, float]]:
+        """Row, item, first word and similarity of the first place of each short item in a text."""
+        first_word = np.searchsorted(word_rows, np.arange(n_rows))
+        found: dict[tuple[int, int], int] = {}
+        for size, known, ids in self.short:
+            runs, rows, at = shingles(words, word_rows, n_rows, size)
+            low, high = np.searchsorted(known, runs, "left"), np.searchsorted(known, runs, "right")
+            for k in np.flatnonzero(high > low).tolist():
+                for item in ids[low[k] : high[k]].tolist():
+                    found.setdefault((int(rows[k]), item), int(at[k] - first_word[rows[k]]))
+        return [(row, item, word, 1.0) for (row, item), word in found.items()]
+
     def search(self, block: TextBlock) -> list[tuple[int, int, int, float]]:
         """Row, item, first word and similarity of the best window for each item found in a text."""
-        hashes, rows, first_words = text_shingles(block)
+        words, word_rows = text_words(block)
+        exact = self.exact_runs(words, word_rows, block.rows)
+        hashes, rows, first_words = shingles(words, word_rows, block.rows, SHINGLE_WORDS)
         if not len(hashes) or not len(self.ids):
-            return []
+            return exact
         starts, ends, sizes = self.windows(hashes, rows, block.rows)
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for window, item in zip(*(x.tolist() for x in self.near(fingerprints(hashes, starts, ends), sizes))):
@@ -128,15 +154,15 @@ class ItemIndex:
             key, found = (int(rows[starts[window]]), item), (shared / union, -int(first_words[starts[window]] - first_words[np.searchsorted(rows, rows[starts[window]])]))
             if 100 * shared >= PERCENT * union and found > best.get(key, (0.0, 0)):
                 best[key] = found
-        return [(row, int(self.ids[item]), -at, similarity) for (row, item), (similarity, at) in best.items()]
+        return exact + [(row, int(self.ids[item]), -at, similarity) for (row, item), (similarity, at) in best.items()]
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``first_word`` and ``similarity`` for every item found in a document.
 
     Similarity is the shared share of all five-word shingles, each as often as it
-    occurs, and at least 0.8. An item of fewer than five words is found only as a whole
-    text. Null and empty texts match nothing. Items are searched in blocks of a fixed
+    occurs, and at least 0.8. An item of fewer than five words is found wherever its words
+    stand one after another, and reported at the first such place. Null and empty texts match nothing. Items are searched in blocks of a fixed
     number, each against all documents.
     """
     items = stored(benchmark.select("item_id", "text").dropna().distinct())

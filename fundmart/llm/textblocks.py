@@ -134,6 +134,8 @@ class TextBlock(ByteBlock):
 
     def counts(self, selected: np.ndarray) -> np.ndarray:
         """How many of the bytes marked in ``selected`` each text has."""
+        if len(self.data) > LONG_BYTES:
+            return np.array([np.count_nonzero(selected[a:b]) for a, b in zip(self.starts.tolist(), self.ends.tolist())])
         running = np.concatenate(([0], np.cumsum(selected, dtype=np.int64)))
         return running[self.ends] - running[self.starts]
 

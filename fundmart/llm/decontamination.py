@@ -162,7 +162,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
     Similarity is the shared share of all five-word shingles, each as often as it
     occurs, and at least 0.8. An item of fewer than five words is found wherever its words
-    stand one after another, and reported at the first such place. Null and empty texts match nothing. Items are searched in blocks of a fixed
+    stand one after another, and reported at the first such place. Null and empty texts match nothing; texts of any length are searched whole. Items are searched in blocks of a fixed
     number, each against all documents.
     """
     items = stored(benchmark.select("item_id", "text").dropna().distinct())

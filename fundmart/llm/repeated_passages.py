@@ -274,7 +274,8 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     A byte goes if any string of ``PASSAGE`` bytes around it also starts at another
     place, in the same text or another. ``n_spans`` counts the unbroken stretches that
     go; ``kept_sha256`` is the digest of the remaining bytes. A null text counts as an
-    empty one. Copies of one text of at least a passage lose everything.
+    empty one. Copies of one text of at least a passage lose everything. A very long text
+    is searched in overlapping pieces, with the same result.
     """
     named = documents.select("doc_id", "text", F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("text_id"))
     copies = stored(named.groupBy("text_id").agg(F.count("text_id").alias("n"), F.min("doc_id").alias("first_id")).where("n > 1"))

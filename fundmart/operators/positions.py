@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundmart.functions.columns import quarter_start
+from fundmart.functions.columns import month_start, quarter_start, usable_nav
 from fundmart.functions.joins import lookup_join
 from fundmart.operators.irr import irr_by_group
 from fundmart.operators.nav import nav_at_quarter_ends
@@ -89,6 +89,21 @@ def fund_values(transactions: DataFrame, units: DataFrame, nav_current: DataFram
     )
 
 
+def units_due(calls: DataFrame, navs: DataFrame) -> DataFrame:
+    """Units that each capital call buys at its fund's NAV of the month it is booked in.
+
+    ``calls`` and ``navs`` are current tables, one row per transaction and per fund and
+    month. A call without a usable NAV, fund or date keeps its row with null units and
+    price; ``priced_at`` is when the later of the two records arrived.
+    """
+    prices = navs.where(usable_nav("nav_per_unit")).select("fund_id", F.col("as_of_month").alias("_month"), "nav_per_unit", "reported_at")
+    priced = lookup_join(calls.withColumn("_month", month_start("txn_date")), prices, ["fund_id", "_month"], materialize=True)
+    return priced.select(
+        "transaction_id", "investor_id", "fund_id", "amount", "nav_per_unit",
+        (F.col("amount").cast("double") / F.col("nav_per_unit")).alias("units"),
+        F.when(F.col("nav_per_unit").isNotNull(), F.greatest("received_at", "reported_at")).alias("priced_at"))
+
+
 def capital_accounts(units: DataFrame, transactions: DataFrame, nav_current: DataFrame) -> DataFrame:
     """Per investor, fund and quarter: how the value held moved from its opening to its closing figure.
 

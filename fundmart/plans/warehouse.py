@@ -14,6 +14,8 @@ cluster, shared storage). Tables are Parquet.
 - **NAV history** (``nav_by_month``) is partitioned by month and replaced a
   month at a time with dynamic partition overwrite: months without source
   rows are dropped, every other month is left untouched.
+- **Erased investors** are listed in ``erased_investors``; every later load of a
+  raw table leaves their personal data out, whatever the feed still delivers.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundmart.operators import checks, marts
+from fundmart.operators.erasure import PERSONAL_COLUMNS, holds_any, without_personal_data
 from fundmart.schemas import (
     CALENDAR_END,
     CALENDAR_START,
@@ -39,6 +42,7 @@ from fundmart.schemas import (
     RAW_TABLES,
 )
 from fundmart.sources import feeds as feed_reader
+from fundmart.sources.layouts import read_changing_layouts
 
 # Tables of a full build, in build order.
 BUILD_ORDER = ("raw_transactions", "raw_funds", "raw_investors", "raw_nav_monthly", "dim_fund", "fct_cash_flow")
@@ -205,9 +209,14 @@ class Warehouse:
         written; the earlier table stays as it was.
         """
         declared = FEEDS[RAW_TABLES[table]]
-        checked = validate_schema(feed, declared, f"{table} from {source}")
+        return self._store_raw(table, validate_schema(feed, declared, f"{table} from {source}"), source)
+
+    def _store_raw(self, table: str, rows: DataFrame, source: str) -> DataFrame:
+        """Replace ``table`` by ``rows`` without the personal data of erased investors, and log the load."""
+        if table in PERSONAL_COLUMNS and self.exists("erased_investors"):
+            rows = without_personal_data(rows, self.erased_investors(), PERSONAL_COLUMNS[table])
         obs = Observation(f"{table}_load")
-        stored = self.replace_table(checked, table, obs)
+        stored = self.replace_table(rows, table, obs)
         self.log([{"table_name": table, "rows": obs.get["rows"], "source": source}])
         return stored
 
@@ -215,6 +224,46 @@ class Warehouse:
         feed = RAW_TABLES[table]
         return self.load_raw(table, feed_reader.read_delivered(self.spark, feeds_dir, feed), feed)
 
+    def load_changing_files(self, path: str, table: str = "raw_transactions") -> DataFrame:
+        """Replace a raw table by all delimited files under ``path``, whatever layout each has.
+
+        Columns that the declared feed does not know are kept after its own. How each
+        file's columns differ is stored as ``<table>_files``.
+        """
+        rows, files = read_changing_layouts(self.spark, path, FEEDS[RAW_TABLES[table]])
+        stored = self._store_raw(table, rows, path)
+        self.replace_table(files, f"{table}_files")
+        return stored
+
+    # -- erasure --------------------------------------------------------------
+
+    def erased_investors(self) -> DataFrame:
+        """The ids of all investors whose personal data was erased."""
+        return self.table("erased_investors").distinct()
+
+    def erase_investors(self, investors: DataFrame) -> list[str]:
+        """Take the personal data of ``investors`` (column ``investor_id``) out of the stored tables for good.
+
+        The list is stored first, so an interrupted erasure is completed by repeating it,
+        and later loads apply it. Tables that hold nothing of the listed investors are left
+        as they are. ``load_log`` gets the number of erased rows per table as
+        ``erased_from_<table>``. Versions that this object wrote earlier are dropped with the
+        data. Returns the versions left by earlier runs, which may still hold it: whoever
+        owns the storage must drop these.
+        """
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self._q('erased_investors')} (investor_id BIGINT) USING parquet")
+        asked = investors.select(F.col("investor_id").cast("bigint")).where("investor_id IS NOT NULL").distinct()
+        asked.join(self.erased_investors(), "investor_id", "left_anti").write.insertInto(f"{self.database}.erased_investors")
+        erased = self.erased_investors()
+        stored = [t for t in PERSONAL_COLUMNS if self.exists(t)]
+        for table in stored:
+            columns = PERSONAL_COLUMNS[table]
+            rows = self.table(table).where(holds_any(columns)).join(erased, "investor_id", "left_semi").count()
+            if rows:
+                self.replace_table(without_personal_data(self.table(table), erased, columns), table)
+            self.log([{"table_name": f"erased_from_{table}", "rows": rows, "source": "erased_investors"}])
+        return [version for table in stored for version in self.superseded_versions(table)]
+
     # -- marts ----------------------------------------------------------------
 
     def build_dim_fund(self) -> DataFrame:

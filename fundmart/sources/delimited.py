@@ -11,8 +11,9 @@ inside fields are kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -22,22 +23,25 @@ _EMPTY_FIELD = "\uffff"
 
 def read_delimited(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     schema: T.StructType | None = None,
     sep: str = ",",
     multi_line: bool = False,
     sampling_ratio: float = 1.0,
+    time_zone: str | None = None,
 ) -> DataFrame:
-    """Read a delimited file (or folder of files) with a header row.
+    """Read a delimited file, a folder of files or a list of either, with a header row.
 
     ``multi_line`` allows line breaks inside quoted fields, at the cost of
     reading each file in one task. ``sampling_ratio`` bounds the inference
-    pass on large inputs.
+    pass on large inputs. Timestamps without an offset are in ``time_zone``, by default the session's.
     """
     reader = (
         spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
         .option("multiLine", multi_line).option("dateFormat", "yyyy-MM-dd").option("nullValue", _EMPTY_FIELD).option("emptyValue", "")
     )
+    if time_zone is not None:
+        reader = reader.option("timeZone", time_zone)
     if schema is not None:
         df = reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)
         return df

@@ -1,87 +1,104 @@
 """Token counts of whole texts without producing token ids for them.
 
 A tokenizer that never merges across white space gives a text as many tokens as its
-white-space separated pieces have together. Each task therefore keeps a table from the
-hash of a piece to its token count, tokenizes only pieces that it has not met before,
-and joins the table to the piece frequencies of its documents.
+white-space separated pieces have together. Every distinct piece of the corpus is
+therefore tokenized once, and the table of their token counts is joined to the pieces of
+each document. Most words of a text are among the few most frequent pieces, whose
+counts are sent to every task; only the rare rest is joined by shuffling hashes. No
+hash of that rest is frequent, so no task gets much more of it than the others.
 """
 
 from __future__ import annotations
 
 import os
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fundmart.llm.corpus import map_texts, read_corpus
+from fundmart.llm.corpus import map_texts, read_corpus, stored
 from fundmart.llm.textblocks import TextBlock
 
 TOKEN_LIMIT = 2048
-TABLE_PIECES = 4_000_000
-"""A task starts its table afresh beyond this many pieces, which bounds it to 64 MB."""
-
-
-class PieceTable:
-    """Token counts of pieces by hash, in ascending order of the hashes."""
-
-    def __init__(self, tokenizer_json: str):
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        self.hashes, self.tokens = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-    def add(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch(pieces, add_special_tokens=False)
-        counted = np.fromiter(map(len, encoded), np.int64, len(pieces))
-        if len(self.hashes) > TABLE_PIECES:
-            self.hashes, self.tokens = self.hashes[:0], self.tokens[:0]
-        at = np.searchsorted(self.hashes, hashes)
-        self.hashes, self.tokens = np.insert(self.hashes, at, hashes), np.insert(self.tokens, at, counted)
-
-    def known(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.zeros(len(hashes), bool)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return self.hashes[at] == hashes
-
-    def count(self, block: TextBlock) -> np.ndarray:
-        """Tokens of each text in the block."""
+FREQUENT_PIECES = 1_000_000
+"""At most so many pieces are sent to every task, 12 MB of hashes and counts."""
+
+
+def piece_tokens(texts: DataFrame, tokenizer_json: str) -> DataFrame:
+    """Every distinct piece of the column ``text`` once, as its hash, with its tokens and how often it occurs."""
+
+    def pieces(block: TextBlock, rows: pa.RecordBatch) -> dict:
         starts, ends = block.words()
-        distinct, first, piece = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-        new = ~self.known(distinct)
-        if new.any():
-            raw = block.data.tobytes()
-            begin, end = starts[first[new]].tolist(), ends[first[new]].tolist()
-            tokens_before = len(self.hashes)
-            self.add(distinct[new], [raw[b:e].decode("utf-8", "replace") for b, e in zip(begin, end)])
-            if len(self.hashes) < tokens_before + len(begin):
-                return self.count(block)
-        tokens = self.tokens[np.searchsorted(self.hashes, distinct)] if len(distinct) else self.tokens[:0]
-        return np.bincount(block.row_of(starts), weights=tokens[piece], minlength=block.rows).astype(np.int64)
-
-
-@lru_cache(maxsize=1)
-def piece_table(tokenizer_json: str) -> PieceTable:
-    """The table that a Python worker keeps while it handles batches with one tokenizer."""
-    return PieceTable(tokenizer_json)
-
-
-def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT) -> DataFrame:
+        hashes, first, occurrences = np.unique(block.hashes(starts, ends), return_index=True, return_counts=True)
+        raw = memoryview(block.data)
+        words = [bytes(raw[b:e]) for b, e in zip(starts[first].tolist(), ends[first].tolist())]
+        return {"hash": hashes.view(np.int64), "piece": pa.array(words, pa.binary()), "occurrences": occurrences}
+
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        for batch in batches:
+            words = [piece.decode("utf-8", "replace") for piece in batch.column("piece").to_pylist()]
+            tokens = pa.array(map(len, tokenizer.encode_batch(words, add_special_tokens=False)), pa.int32())
+            yield pa.RecordBatch.from_arrays([batch.column("hash"), tokens, batch.column("occurrences")], names=["hash", "tokens", "occurrences"])
+
+    found = map_texts(texts.select("text"), pieces, "hash long, piece binary, occurrences long")
+    distinct = found.groupBy("hash", "piece").agg(F.sum("occurrences").alias("occurrences"))
+    return distinct.mapInArrow(tokenized, "hash long, tokens int, occurrences long")
+
+
+def _split_by_frequency(pieces: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The most frequent pieces, at most ``most`` of them, and all others."""
+    level = F.floor(F.log2("occurrences") * 8)
+    sizes = {r["level"]: r["count"] for r in pieces.groupBy(level.alias("level")).count().collect()}
+    levels = sorted(sizes, reverse=True)
+    taken = np.searchsorted(np.cumsum([sizes[n] for n in levels]), most, side="right")
+    lowest = levels[taken - 1] if taken else max(levels, default=0) + 1
+    return pieces.where(level >= lowest), pieces.where(level < lowest)
+
+
+def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = TOKEN_LIMIT, frequent_pieces: int = FREQUENT_PIECES) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds ``limit`` tokens.
 
     ``tokenizer_json`` is the tokenizer's definition, whose pre-tokenizer must split at
     white space and drop it. Special strings inside a text count as the tokenizer's
     default has it. A null text counts as an empty one, with no bytes and no tokens.
+    Repeated rows each keep a row of their own. ``frequent_pieces`` bounds what is sent to
+    every task; the counts do not depend on it.
     """
+    frequent, rare = _split_by_frequency(stored(piece_tokens(documents, tokenizer_json)), frequent_pieces)
+    table = frequent.select("hash", "tokens").toArrow()
+    hashes, tokens = table.column("hash").to_numpy().view(np.uint64), table.column("tokens").to_numpy()
+    order = np.argsort(hashes)
+    # One more entry, so that every search ends at one.
+    known = documents.sparkSession.sparkContext.broadcast((np.append(hashes[order], np.uint64(2**64 - 1)), np.append(tokens[order], -1)))
 
     def columns(block: TextBlock, rows: pa.RecordBatch) -> dict:
-        tokens = piece_table(tokenizer_json).count(block)
-        return {"doc_id": rows.column("doc_id"), "n_bytes": block.ends - block.starts, "n_tokens": tokens, "over_limit": tokens > limit}
-
-    return map_texts(documents.select("doc_id", "text"), columns, "doc_id long, n_bytes long, n_tokens long, over_limit boolean")
+        known_hashes, known_tokens = known.value
+        starts, ends = block.words()
+        found, row = block.hashes(starts, ends), block.row_of(starts)
+        distinct, piece = np.unique(found, return_inverse=True)
+        at = np.searchsorted(known_hashes, distinct)
+        counted = np.where(known_hashes[at] == distinct, known_tokens[at], -1)[piece]
+        open_words = counted < 0
+        bounds = np.concatenate(([0], np.cumsum(np.bincount(row[open_words], minlength=block.rows))))
+        return {
+            "doc_id": rows.column("doc_id"), "n_bytes": block.ends - block.starts,
+            "n_frequent": np.bincount(row, weights=np.where(open_words, 0, counted), minlength=block.rows).astype(np.int64),
+            "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found[open_words].view(np.int64))),
+        }
+
+    counted = stored(map_texts(documents.select("doc_id", "text"), columns, "doc_id long, n_bytes long, n_frequent long, rare array<long>"))
+    counted = counted.withColumn("_row", F.monotonically_increasing_id())
+    by_piece = counted.select("_row", F.explode("rare").alias("hash")).groupBy("_row", "hash").agg(F.count(F.lit(1)).alias("times"))
+    rest = by_piece.join(rare.groupBy("hash").agg(F.max("tokens").alias("tokens")), "hash").groupBy("_row").agg(
+        F.sum(F.col("times") * F.col("tokens")).alias("n_rare"))
+    total = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))
+    return counted.join(rest, "_row", "left").select("doc_id", "n_bytes", total.alias("n_tokens"), (total > limit).alias("over_limit"))
 
 
 def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -119,15 +119,13 @@ def capital_accounts(units: DataFrame, transactions: DataFrame, nav_current: Dat
     ledger = held.unionByName(flows, allowMissingColumns=True)
     quarters = running_series(
         ledger, pair, "quarter", QUARTER_BEFORE_START, LAST_QUARTER, totals=["units"], amounts=["contributed", "distributed"])
-    before = Window.partitionBy(*pair).orderBy("period")
-    quarters = quarters.withColumn("_units_before", F.coalesce(F.lag("units").over(before), F.lit(0)))
 
     prices = nav_at_quarter_ends(nav_current, QUARTER_BEFORE_START, LAST_QUARTER).withColumnRenamed("quarter", "period")
     price_before = F.lag("nav_per_unit").over(Window.partitionBy("fund_id").orderBy("period"))
     prices = prices.withColumn("_price_before", price_before)
     valued = lookup_join(quarters.where(F.col("period") >= F.lit(CALENDAR_START)), prices, ["fund_id", "period"], materialize=True)
     valued = valued.select(
-        "*", _value("_units_before", "_price_before").alias("opening_value"), _value("units", "nav_per_unit").alias("closing_value"))
+        "*", _value("units_before", "_price_before").alias("opening_value"), _value("units", "nav_per_unit").alias("closing_value"))
     gain = F.col("closing_value") - F.col("opening_value") - F.col("contributed").cast("double") + F.col("distributed").cast("double")
     return valued.select(
         *pair, _quarter_end("period").alias("quarter_end"), F.col("units").cast(UNITS_SUM), "nav_per_unit", "opening_value",

@@ -27,7 +27,8 @@ def running_series(
     of ``start`` if that is later; keys without such an entry have no rows. ``totals``
     are summed over all entries up to the end of the period, also those before the
     series begins; ``amounts`` over the entries of the period alone, where the period
-    of ``start`` takes all earlier entries too. Nulls count as nothing, and entries
+    of ``start`` takes all earlier entries too. Each total also comes as it stood before the
+    period, in column ``<total>_before``. Nulls count as nothing, and entries
     with a null key or day are left out. The period's first day is column ``period``.
     """
     months = MONTHS_IN[unit]
@@ -39,19 +40,23 @@ def running_series(
     by_key = Window.partitionBy(*keys)
     in_order = by_key.orderBy("period")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until_then = in_order.rowsBetween(Window.unboundedPreceding, -1)
     known = sums.select(
         *keys, "period",
         F.min(F.when(F.col("opens"), F.col("period"))).over(by_key).alias("_first"),
         F.lead("period").over(in_order).alias("_next"),
         *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in totals],
+        *[F.coalesce(F.sum(c).over(until_then), F.lit(0)).alias(f"{c}_before") for c in totals],
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in amounts],
     )
     begins = F.greatest("period", "_first")
     ends = F.coalesce(F.add_months("_next", -months), F.lit(last))
     spans = known.where(F.col("_first").isNotNull() & (begins <= ends))
     every = F.explode(F.sequence(begins, ends, F.expr(f"INTERVAL {months} MONTH"))).alias("_period")
-    rows = spans.select(*keys, "period", *numbers, every)
+    rows = spans.select(*keys, "period", *numbers, *[f"{c}_before" for c in totals], every)
+    is_first = F.col("_period") == F.col("period")
     return rows.select(
         *keys, F.col("_period").alias("period"), *totals,
-        *[F.when(F.col("_period") == F.col("period"), F.col(c)).otherwise(F.lit(0)).alias(c) for c in amounts],
+        *[F.when(is_first, F.col(f"{c}_before")).otherwise(F.col(c)).alias(f"{c}_before") for c in totals],
+        *[F.when(is_first, F.col(c)).otherwise(F.lit(0)).alias(c) for c in amounts],
     )

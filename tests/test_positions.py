@@ -206,3 +206,11 @@ def test_fund_changes_rewrite_only_their_own_rows(spark, new_dir):
         assert (wh.superseded_versions(BASE), sorted(map(str, wh.table(BASE).collect()))) == base
     logged = [(r.source.split()[-1], r.rows) for r in wh.load_log().where("table_name = 'fct_cash_flow'").orderBy("loaded_at", "rows").collect()]
     assert len(logged) == 4 and ("added", 2 * sum(t[2] == 1 for t in TXNS) + sum(t[2] == 2 for t in TXNS)) in logged
+
+
+def test_a_series_tells_each_total_before_its_period(spark):
+    rows = [(1, day("2022-02-10"), True, 5), (1, day("2022-09-01"), True, 2), (2, day("2022-08-01"), True, 1)]
+    entries = spark.createDataFrame(rows, "id INT, day DATE, opens BOOLEAN, units INT")
+    series = running_series(entries, ["id"], "quarter", day("2022-01-01"), day("2022-10-01"), totals=["units"])
+    got = sorted((r["id"], r["period"].month, r["units_before"], r["units"]) for r in series.collect())
+    assert got == [(1, 1, 0, 5), (1, 4, 5, 5), (1, 7, 5, 7), (1, 10, 7, 7), (2, 7, 0, 1), (2, 10, 1, 1)]

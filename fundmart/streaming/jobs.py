@@ -297,15 +297,41 @@ def daily_arrivals(
 CALL_WINDOW_DAYS = 7
 
 
+def weekly_calls(parts: DataFrame) -> DataFrame:
+    """Capital called per fund and window from sums per fund, investor and ``day``; ``day`` becomes the window's first one."""
+    by_investor = Window.partitionBy("fund_id", "investor_id").orderBy("day")
+    until_next = F.least(F.lead("day").over(by_investor) - F.col("day"), F.lit(CALL_WINDOW_DAYS))
+    daily = parts.withColumn("_alone", F.when(F.col("investor_id").isNotNull(), until_next)).groupBy("fund_id", "day").agg(
+        F.sum("calls").alias("calls"), F.sum("called").cast(MONEY_SUM).alias("called"),
+        # Entry k: investors without a later call in the window that starts k days after the first one with this day.
+        F.array(*[F.count_if(F.col("_alone") > k) for k in range(CALL_WINDOW_DAYS)]).alias("investors"),
+    )
+    by_fund = Window.partitionBy("fund_id").orderBy("day")
+    last_start = F.least(F.col("day"), F.lead("day").over(by_fund) - CALL_WINDOW_DAYS)
+    recent = F.collect_list(F.struct("day", "calls", "called", "investors")).over(by_fund.rangeBetween(1 - CALL_WINDOW_DAYS, 0))
+    windows = daily.select("fund_id", "day", last_start.alias("_last_start"), recent.alias("_recent")).select(
+        "fund_id", "_recent", F.explode(F.sequence(F.col("day") - (CALL_WINDOW_DAYS - 1), F.col("_last_start"))).alias("day"))
+    inside = F.filter("_recent", lambda d: d["day"] >= F.col("day"))
+    none = F.lit(0).cast("bigint")
+    return windows.select(
+        "fund_id", "day", F.aggregate(inside, none, lambda total, d: total + d["calls"]).alias("calls"),
+        F.aggregate(inside, F.lit(None).cast(MONEY_SUM), lambda total, d: F.coalesce(
+            (total + d["called"]).cast(MONEY_SUM), total, d["called"])).alias("called"),
+        F.aggregate(inside, none, lambda total, d: total + F.element_at(
+            d["investors"], F.col("day") - d["day"] + CALL_WINDOW_DAYS)).alias("investors"),
+    )
+
+
 def fund_calls_weekly(
     spark: SparkSession, landing_dir: str, target_dir: str, checkpoint_dir: str,
     files_per_batch: int | None = None, published_dir: str | None = None,
 ) -> DataFrame:
     """Capital called per fund in seven-day windows of arrival, advancing daily.
 
-    Calls are summed per fund, investor and day before they are copied into
-    the seven windows of their day. Distinct investors are counted by
-    chaining: per fund, window and investor, then per fund and window.
+    Calls are summed per fund, investor and day, then per fund and day, and only then
+    copied into the windows: each window is made from the last of its days that has
+    calls, which sees the six days before it. An investor counts on the last day that
+    it has in a window, so no task holds the investors of all windows.
     """
 
     def partial(batch: DataFrame) -> DataFrame:
@@ -314,21 +340,12 @@ def fund_calls_weekly(
             F.count(F.lit(1)).alias("calls"), F.sum("amount").alias("called"),
         )
 
-    def aggregate(parts: DataFrame) -> DataFrame:
-        starts = F.explode(F.sequence(F.col("day") - (CALL_WINDOW_DAYS - 1), F.col("day"))).alias("day")
-        per_investor = parts.select("fund_id", "investor_id", "calls", "called", starts).groupBy(
-            "fund_id", "day", "investor_id").agg(F.sum("calls").alias("calls"), F.sum("called").alias("called"))
-        return per_investor.groupBy("fund_id", "day").agg(
-            F.sum("calls").alias("calls"), F.sum("called").cast(MONEY_SUM).alias("called"),
-            F.count("investor_id").alias("investors"),
-        )
-
     schema = T.StructType([
         T.StructField("fund_id", T.LongType()), T.StructField("window_start", T.TimestampType()),
         T.StructField("window_end", T.TimestampType()), T.StructField("calls", T.LongType()),
         T.StructField("called", MONEY_SUM), T.StructField("investors", T.LongType()),
     ])
-    return _run_windowed(spark, _txn_stream(spark, landing_dir, files_per_batch), partial, aggregate, CALL_WINDOW_DAYS,
+    return _run_windowed(spark, _txn_stream(spark, landing_dir, files_per_batch), partial, weekly_calls, CALL_WINDOW_DAYS,
                          target_dir, checkpoint_dir, schema, ["fund_id", "window_start"], published_dir)
 
 

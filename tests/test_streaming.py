@@ -197,3 +197,21 @@ def test_closed_days_are_published_once_and_late_records_revise_them(spark, new_
     assert run() == expected and run() == expected
     deliver((4, "1.00", "2022-01-01 10:30:00"))  # late: a third record for the first day, in the session of 11:00
     assert run() == ({(1, 1): 2, (1, 2): 3}, {(9, 1): 1, (11, 1): 1, (11, 2): None, (10, 1): 2})
+
+
+def test_weekly_calls_shuffle_days_and_not_windows(spark):
+    # Made-up sums per fund, investor and day for the test; two batches brought calls of 1 February.
+    rows = [(1, 10, 400, 1, D("5.00")), (1, 10, 400, 2, None), (1, 10, 403, 1, D("1.00")), (1, 11, 403, 1, None),
+            (1, None, 408, 1, None), (2, 10, 500, 1, None), (2, 12, 506, 1, D("2.00")), (2, 10, 507, 1, D("3.00"))]
+    windows = jobs.weekly_calls(spark.createDataFrame(rows, "fund_id LONG, investor_id LONG, day INT, calls LONG, called DECIMAL(28,2)"))
+    expected = {}
+    for fund in (1, 2):
+        for start in range(390, 510):
+            held = [r for r in rows if r[0] == fund and start <= r[2] < start + 7]
+            if held:
+                amounts = [r[4] for r in held if r[4] is not None]
+                expected[fund, start] = (sum(r[3] for r in held), sum(amounts) if amounts else None, len({r[1] for r in held} - {None}))
+    assert {(r["fund_id"], r["day"]): (r["calls"], r["called"], r["investors"]) for r in windows.collect()} == expected
+    assert windows.count() == len(expected)
+    plan = windows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.index("Generate") < plan.index("Exchange")  # printed from the top: the copies come last

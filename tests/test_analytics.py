@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 from collections import defaultdict, deque
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -203,3 +204,18 @@ def test_approx_distinct_is_exact_for_small_groups_and_close_otherwise(spark):
     got = {r["g"]: r["distinct"] for r in sketches.approx_distinct(df, ["g"], "v", rsd=0.01, exact_below=1000).collect()}
     assert got[1] == 50
     assert abs(got[2] - 20000) <= 0.05 * 20000
+
+
+def test_anomaly_scores_join_whole_records_twice(spark):
+    from conftest import FUNDS, TXNS
+    from fundmart.operators.scoring import transaction_anomaly_scores
+    from fundmart.schemas import FEEDS
+
+    # Made-up records for the test: five calls of one investor and fund, the last one far larger.
+    calls = [(200 + n, 20, 1, *TXNS[0][3:5], Decimal(a), *TXNS[0][6:]) for n, a in enumerate(("10", "11", "12", "13", "9000"))]
+    scored = transaction_anomaly_scores(
+        spark.createDataFrame([*TXNS, *calls], FEEDS["transaction_feed"]), spark.createDataFrame(FUNDS, FEEDS["fund_feed"]))
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 2
+    rows = {r["transaction_id"]: r for r in scored.collect()}
+    assert len(rows) == len(TXNS) + 5 and max(rows.values(), key=lambda r: r["investor_z"] or 0)["transaction_id"] == 204
+    assert rows[204]["fund_z"] > 5 and rows[100]["investor_z"] is None and rows[105]["flags"] == ["unknown_fund"]

@@ -99,19 +99,20 @@ class DeliveredTransactions:
         files = per_id.groupBy("source_file").agg(
             F.sum("records").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("transactions"))
         arrived = newest(new, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
-        arrived.write.parquet(f"{path}/arrived")
-        arrived = self.spark.read.schema(CURRENT).parquet(f"{path}/arrived")
+        whole = len(runs) >= self.whole_every
+        # What arrived is itself the change to the current transactions, unless this run writes them all.
+        changes = f"{path}/arrived" if whole else f"{path}/current"
+        arrived.write.parquet(changes)
+        arrived = self.spark.read.schema(CURRENT).parquet(changes)
         if arrived.isEmpty():
             return
 
         stored = self._stored(runs, "current", CURRENT)
         months = self._month_changes(arrived, stored)
-        whole = len(runs) >= self.whole_every
         if whole:
-            arrived = _merged_versions(stored.unionByName(arrived))
+            _merged_versions(stored.unionByName(arrived)).write.parquet(f"{path}/current")
             months = _merged_months(self._stored(runs, "months", MONTHS).unionByName(months))
             files = stored_files.unionByName(files)
-        arrived.write.parquet(f"{path}/current")
         months.write.parquet(f"{path}/months")
         files.write.parquet(f"{path}/files")
         number = runs[-1][0] + 1 if runs else 1
@@ -135,7 +136,10 @@ class DeliveredTransactions:
 
     def contributions(self) -> DataFrame:
         """What each applied file brought, and how many of its transactions are still the current version."""
-        kept = self.current().groupBy("source_file").agg(F.count(F.lit(1)).alias("current"))
+        # The first two columns of the version order settle which file a current version came from.
+        versions = self._stored(self._runs(), "current", CURRENT).groupBy("transaction_id").agg(
+            F.max(F.struct(*TRANSACTION_VERSION_ORDER[:2])).alias("_best"))
+        kept = versions.groupBy("_best.source_file").agg(F.count(F.lit(1)).alias("current"))
         current = F.coalesce("current", F.lit(0)).cast("bigint")
         return self.applied_files().join(kept, "source_file", "left").select(
             "source_file", "records", "transactions", current.alias("current"), (F.col("transactions") - current).alias("superseded"))

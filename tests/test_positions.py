@@ -9,6 +9,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -214,3 +215,12 @@ def test_a_series_tells_each_total_before_its_period(spark):
     series = running_series(entries, ["id"], "quarter", day("2022-01-01"), day("2022-10-01"), totals=["units"])
     got = sorted((r["id"], r["period"].month, r["units_before"], r["units"]) for r in series.collect())
     assert got == [(1, 1, 0, 5), (1, 4, 5, 5), (1, 7, 5, 7), (1, 10, 7, 7), (2, 7, 0, 1), (2, 10, 1, 1)]
+
+
+def test_a_delivery_is_stored_once(spark, new_dir):
+    root = new_dir("once")
+    rows = [_txn(1, 1, 1, "2021-01-05", "fee", "1.00"), _txn(2, 1, 1, "2021-01-06", "fee", "2.00", file="b.csv")]
+    store = DeliveredTransactions(spark, root)
+    store.apply(spark.createDataFrame(rows, TRANSACTION_FEED))
+    (folder,) = [f for _, f, _ in store._runs()]
+    assert sorted(p.name for p in Path(root, folder).iterdir()) == ["current", "files", "months"]

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from fundmart.functions.joins import lookup_join
 from fundmart.session import shared_dir
 
-BUCKETS = 1 << 16
+# Rows per bucket. A few rows each keep most buckets free of errors however large the table
+# is; a small table has as many buckets as fit one small aggregation.
+ROWS_PER_BUCKET = 64
+LEAST_BUCKETS = 1 << 16
+
+
+def _buckets_for(rows: DataFrame) -> int:
+    return max(LEAST_BUCKETS, rows.count() // ROWS_PER_BUCKET)
 
 
 def _bucket(key: str, buckets: int) -> Column:
@@ -25,7 +32,7 @@ def _fingerprints(rows: DataFrame, key: str, buckets: int, sign: int) -> DataFra
         *[(F.sum(h.cast("decimal(20,0)")) * sign).cast("decimal(38,0)").alias(f"h{k}") for k, h in enumerate(hashes)])
 
 
-def differing_buckets(expected: DataFrame, stored: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
+def differing_buckets(expected: DataFrame, stored: DataFrame, key: str, buckets: int) -> DataFrame:
     """``bucket`` of the rows, dealt by a hash of ``key``, in which the two tables differ.
 
     Both sides are reduced to one fingerprint per bucket before anything is shuffled.
@@ -35,14 +42,16 @@ def differing_buckets(expected: DataFrame, stored: DataFrame, key: str, buckets:
         "n <> 0 OR h0 <> 0 OR h1 <> 0").select("bucket")
 
 
-def row_breaks(expected: DataFrame, stored: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
+def row_breaks(expected: DataFrame, stored: DataFrame, key: str, buckets: int | None = None) -> DataFrame:
     """Distinct rows that the two tables hold in different numbers, with both numbers.
 
     Whole rows are compared, null equal to null, so a changed row shows twice: as
     expected and as stored. Errors that cancel in every total are found like any other.
     Rows are shuffled only from buckets whose fingerprints differ: a table without
-    errors costs one pass that shuffles no rows. ``key`` must be a column of both tables.
+    errors costs one pass that shuffles no rows. The number of buckets grows with the
+    stored table unless given. ``key`` must be a column of both tables.
     """
+    buckets = buckets or _buckets_for(stored)
     columns = expected.columns
     shared_dir(expected.sparkSession)
     differing = differing_buckets(expected, stored.select(*columns), key, buckets).checkpoint()

@@ -224,3 +224,10 @@ def test_a_delivery_is_stored_once(spark, new_dir):
     store.apply(spark.createDataFrame(rows, TRANSACTION_FEED))
     (folder,) = [f for _, f, _ in store._runs()]
     assert sorted(p.name for p in Path(root, folder).iterdir()) == ["current", "files", "months"]
+
+
+def test_buckets_of_the_row_comparison_grow_with_the_table(spark):
+    from fundmart.operators.row_breaks import LEAST_BUCKETS, ROWS_PER_BUCKET, _buckets_for
+
+    assert _buckets_for(spark.range(100)) == LEAST_BUCKETS
+    assert _buckets_for(spark.range(10_000_000)) == 10_000_000 // ROWS_PER_BUCKET

@@ -17,11 +17,12 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundmart.functions.columns import month_start, signed_amount
+from fundmart.functions.joins import BROADCAST_ROW_LIMIT
 from fundmart.operators.versions import TRANSACTION_VERSION_ORDER, newest
 from fundmart.schemas import MONEY_SUM, TRANSACTION_FEED
 
@@ -37,6 +38,8 @@ LOG = T.StructType([T.StructField("run", T.LongType()), T.StructField("folder",
 
 # Runs between two that write whole tables.
 WHOLE_EVERY = 50
+# Largest delivery whose ids are sent to every task. An id takes a fifth of a lookup row or less.
+SMALL_DELIVERY = 5 * BROADCAST_ROW_LIMIT
 
 
 def _merged_versions(rows: DataFrame) -> DataFrame:
@@ -67,7 +70,8 @@ class DeliveredTransactions:
 
     def _stored(self, runs: list[tuple[int, str, bool]], table: str, schema: T.StructType) -> DataFrame:
         if not runs:
-            return self.spark.createDataFrame([], schema)
+            # The planner takes a table for empty, and drops joins with it, only if a filter says so.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{folder}/{table}" for _, folder, _ in runs])
 
     def current(self) -> DataFrame:
@@ -95,20 +99,22 @@ class DeliveredTransactions:
         stored_files = self._stored(runs, "files", FILES)
         new = delivered.select(*TRANSACTION_FEED.names).join(stored_files, "source_file", "left_anti").select(*TRANSACTION_FEED.names)
 
-        per_id = new.groupBy("source_file", "transaction_id").agg(F.count(F.lit(1)).alias("records"))
-        files = per_id.groupBy("source_file").agg(
-            F.sum("records").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("transactions"))
-        arrived = newest(new, ["transaction_id"], TRANSACTION_VERSION_ORDER, TRANSACTION_FEED.names, F.count(F.lit(1)))
+        # One version per transaction and file, so that what each file brought can be counted from the stored rows.
+        order = [c for c in TRANSACTION_VERSION_ORDER if c != "source_file"]
+        arrived = newest(new, ["transaction_id", "source_file"], order, TRANSACTION_FEED.names, F.count(F.lit(1)))
         whole = len(runs) >= self.whole_every
         # What arrived is itself the change to the current transactions, unless this run writes them all.
         changes = f"{path}/arrived" if whole else f"{path}/current"
-        arrived.write.parquet(changes)
-        arrived = self.spark.read.schema(CURRENT).parquet(changes)
-        if arrived.isEmpty():
+        written = Observation()
+        arrived.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(changes)
+        if not written.get["rows"]:
             return
 
+        arrived = self.spark.read.schema(CURRENT).parquet(changes)
+        files = arrived.groupBy("source_file").agg(
+            F.sum("versions").cast("bigint").alias("records"), F.count(F.lit(1)).cast("bigint").alias("transactions"))
         stored = self._stored(runs, "current", CURRENT)
-        months = self._month_changes(arrived, stored)
+        months = self._month_changes(arrived, stored, written.get["rows"] <= SMALL_DELIVERY)
         if whole:
             _merged_versions(stored.unionByName(arrived)).write.parquet(f"{path}/current")
             months = _merged_months(self._stored(runs, "months", MONTHS).unionByName(months))
@@ -119,13 +125,18 @@ class DeliveredTransactions:
         self.spark.createDataFrame([(number, folder, whole)], LOG).coalesce(1).write.mode("append").parquet(f"{self.root}/log")
 
     @staticmethod
-    def _month_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        """What the arrived versions add to each booking month, less what the versions before them had added."""
-        columns = [c for c in TRANSACTION_VERSION_ORDER if c != "memo"]
-        before = stored.select("transaction_id", F.struct(*columns).alias("v"), F.lit(True).alias("stored")).join(
-            arrived.select("transaction_id"), "transaction_id", "left_semi")
-        both = before.unionByName(arrived.select("transaction_id", F.struct(*columns).alias("v"), F.lit(False).alias("stored")))
-        kept = both.groupBy("transaction_id").agg(F.max("v").alias("after"), F.max(F.when(F.col("stored"), F.col("v"))).alias("before"))
+    def _month_changes(arrived: DataFrame, stored: DataFrame, small: bool) -> DataFrame:
+        """What the arrived versions add to each booking month, less what the versions before them had added.
+
+        Stored transactions of which nothing arrived change no month. A ``small`` delivery
+        leaves them out before the shuffle; for others that would take a shuffle of its own.
+        """
+        version = F.struct(*[c for c in TRANSACTION_VERSION_ORDER if c != "memo"])
+        before = stored.where("transaction_id IS NOT NULL").select("transaction_id", version.alias("before"))
+        if small:
+            before = before.join(F.broadcast(arrived.select("transaction_id")), "transaction_id", "left_semi")
+        both = before.unionByName(arrived.select("transaction_id", version.alias("new")), allowMissingColumns=True)
+        kept = both.groupBy("transaction_id").agg(F.max("before").alias("before"), F.greatest(F.max("new"), F.max("before")).alias("after"))
         changes = kept.where(~F.col("after").eqNullSafe(F.col("before"))).select(F.explode(F.array(
             F.struct(F.lit(1).alias("sign"), F.col("after").alias("v")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v")))))
         cash = signed_amount("col.v.txn_type", "col.v.amount")

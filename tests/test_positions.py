@@ -138,8 +138,9 @@ def _monthly(rows):
     return {m: sum(known) if (known := [v for v in values if v is not None]) else None for m, values in months.items()}
 
 
-@pytest.mark.parametrize("whole_every", [2, 50])
-def test_deliveries_in_any_order_with_repeats_and_a_failed_run(spark, new_dir, monkeypatch, whole_every):
+@pytest.mark.parametrize(("whole_every", "small"), [(2, 1_000), (50, 1_000), (50, 0)])
+def test_deliveries_in_any_order_with_repeats_and_a_failed_run(spark, new_dir, monkeypatch, whole_every, small):
+    monkeypatch.setattr("fundmart.plans.deliveries.SMALL_DELIVERY", small)
     rng = random.Random(5)
     rows = []
     for n in range(60):
@@ -226,6 +227,35 @@ def test_a_delivery_is_stored_once(spark, new_dir):
     assert sorted(p.name for p in Path(root, folder).iterdir()) == ["current", "files", "months"]
 
 
+def test_a_delivery_is_read_once(spark, new_dir):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(memo):
+        reads.add(1)
+        return memo
+
+    rows = [_txn(n % 4, 1, 1, "2021-01-05", "fee", "1.00", file=f"{n % 2}.csv", memo="m") for n in range(10)]
+    store = DeliveredTransactions(spark, new_dir("read"))
+    store.apply(spark.createDataFrame(rows, TRANSACTION_FEED).withColumn("source_file", counted.asNondeterministic()("source_file")))
+    assert reads.value == len(rows)
+    assert {tuple(r) for r in store.applied_files().collect()} == {("0.csv", 5, 2), ("1.csv", 5, 2)}
+
+
+@pytest.mark.parametrize("small", [1_000, 0])
+def test_records_without_an_id_or_a_file_add_up_run_by_run(spark, new_dir, monkeypatch, small):
+    monkeypatch.setattr("fundmart.plans.deliveries.SMALL_DELIVERY", small)
+    store = DeliveredTransactions(spark, new_dir("nulls"))
+    store.apply(spark.createDataFrame([], TRANSACTION_FEED))
+    assert store.applied_files().count() == store.current().count() == 0
+    first = [_txn(None, 1, 1, "2021-01-05", "fee", "1.00"), _txn(None, 1, 1, "2021-01-05", "fee", "2.00"), _txn(1, 1, 1, "2021-01-05", "fee", "5.00", file=None)]
+    second = [_txn(None, 1, 1, "2021-01-05", "fee", "4.00", file="b.csv"), _txn(1, 1, 1, "2021-02-05", "fee", "5.00", "2021-02-06 00:00:00", file=None)]
+    for rows in (first, second):
+        store.apply(spark.createDataFrame(rows, TRANSACTION_FEED))
+    assert {(r.month.month, r.net_cash_flow) for r in store.monthly_net_cash_flow().collect()} == {(1, D("-6.00")), (2, D("-5.00"))}
+    assert sorted(map(str, (tuple(r) for r in store.applied_files().collect()))) == sorted(map(str, [("a.csv", 2, 1), (None, 1, 1), ("b.csv", 1, 1), (None, 1, 1)]))
+
+
 def test_buckets_of_the_row_comparison_grow_with_the_table(spark):
     from fundmart.operators.row_breaks import LEAST_BUCKETS, ROWS_PER_BUCKET, _buckets_for
 

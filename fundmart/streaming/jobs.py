Published windows: compare only what new batches stored

Symptom: stream_fund_calls_weekly compared all windows it had ever stored with all published ones in every run, also when nothing had arrived.
Evidence: On 3.0 million transactions in two deliveries and a run without any, it read 29.0 million rows and shuffled 465 MB. The comparisons of the last two runs took 9.1 million of these rows and 257 MB. Each batch also read its stored sums again to list its days.
Fix: A publication that has ended names its last batch. The next one reads only later batches and compares them with the windows published from their first day on, so a run without new batches compares nothing and one that was cut short is still made up for. The days of a batch are collected while its sums are written. Daily arrivals are published the same way.
Effect: at 1 GB of input CPU 1271 -> 811 s, shuffle 5.12 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 3.21 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 6173 -> 3642 s, shuffle 30.73 -> 15.78 GB, spill 8.28 -> 3.10 GB, read 22.37 -> 19.15 GB, longest task 62 -> 31 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1193 -> 762 s, shuffle 4.62 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.12 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 268 MB.

@@ -255,8 +255,7 @@ def _run_windowed(
     )
     windows = f"{target_dir.rstrip('/')}/windows"
     if published_dir:
-        marked = core.current_rows(spark, windows, keys, T.StructType([*schema.fields, T.StructField("closed", T.BooleanType())]))
-        core.publish_revisions(spark, marked.where("closed").drop("closed"), published_dir, keys)
+        core.publish_windows(spark, windows, published_dir, keys, schema)
     return core.current_rows(spark, windows, keys, schema)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from fundmart.operators import marts
 from fundmart.schemas import FEEDS
-from fundmart.streaming import jobs
+from fundmart.streaming import core, jobs
 
 from conftest import D, FUNDS, TXNS, day, ts
 
@@ -199,6 +201,40 @@ def test_closed_days_are_published_once_and_late_records_revise_them(spark, new_
     assert run() == ({(1, 1): 2, (1, 2): 3}, {(9, 1): 1, (11, 1): 1, (11, 2): None, (10, 1): 2})
 
 
+def test_windows_are_compared_with_published_ones_only_after_new_batches(spark, new_dir, monkeypatch):
+    # Made-up capital calls for the test.
+    base = new_dir("weekly")
+    compared = []
+    publish = core.publish_revisions
+
+    def counted(spark, rows, *args):
+        compared.append({(r.fund_id, r.window_start.isoformat()[:10]) for r in rows.collect()})
+        publish(spark, rows, *args)
+
+    monkeypatch.setattr(core, "publish_revisions", counted)
+
+    def run(*records):
+        if records:
+            _land(spark, [(n, n, fund, None, "capital_call", D("1.00"), ts(f"{on} 09:00:00"), "f.csv", None) for n, fund, on in records], f"{base}/landing")
+        jobs.fund_calls_weekly(spark, f"{base}/landing", f"{base}/out", f"{base}/ck", published_dir=f"{base}/done")
+        rows = spark.read.parquet(f"{base}/done").collect()
+        assert len({(r.fund_id, r.window_start, r.revision) for r in rows}) == len(rows)
+        return {(r.fund_id, r.window_start.isoformat()[:10], r.revision): r.calls for r in rows}
+
+    first = run((1, 1, "2022-01-10"), (2, 2, "2022-01-20"))
+    assert first == {(1, f"2022-01-{n:02}", 1): 1 for n in range(4, 11)}
+    assert run() == first and len(compared) == 1
+    with monkeypatch.context() as broken:  # the batch is stored, but publishing it stops
+        broken.setattr(core, "publish_revisions", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            run((3, 1, "2022-03-01"))
+    second = run()  # without new files
+    assert second == first | {(2, f"2022-01-{n}", 1): 1 for n in range(14, 21)}
+    assert all(start > "2022-01-13" for _, start in compared[-1])
+    third = run((4, 1, "2022-01-10"))  # late
+    assert third == second | {(1, f"2022-01-{n:02}", 2): 2 for n in range(4, 11)}
+
+
 def test_weekly_calls_shuffle_days_and_not_windows(spark):
     # Made-up sums per fund, investor and day for the test; two batches brought calls of 1 February.
     rows = [(1, 10, 400, 1, D("5.00")), (1, 10, 400, 2, None), (1, 10, 403, 1, D("1.00")), (1, 11, 403, 1, None),
